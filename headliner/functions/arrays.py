@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_STRINGS = F.array().cast("array<string>")
-EMPTY_INTS = F.array().cast("array<int>")
-EMPTY_DOUBLES = F.array().cast("array<double>")
+
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
+def empty_ints() -> Column:
+    return F.array().cast("array<int>")
+
+
+def empty_doubles() -> Column:
+    return F.array().cast("array<double>")
 
 
 def recent(history: Column, n: int) -> Column:
@@ -62,4 +70,4 @@ def pipe_join(values: Column) -> Column:
 
 def pipe_split(text: Column) -> Column:
     """Inverse of :func:`pipe_join`: '' or null gives []."""
-    return F.when(text.isNull() | (text == ""), EMPTY_STRINGS).otherwise(F.split(text, r"\|", -1))
+    return F.when(text.isNull() | (text == ""), empty_strings()).otherwise(F.split(text, r"\|", -1))

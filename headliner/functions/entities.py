@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headliner.functions.arrays import EMPTY_STRINGS
+from headliner.functions.arrays import empty_strings
 
 # Only the field the extraction needs; other keys of each record are ignored.
 _TITLE_ENTITY_SCHEMA = T.ArrayType(T.StructType([T.StructField("SurfaceForms", T.ArrayType(T.StringType()))]))
@@ -23,10 +23,10 @@ def surface_forms(json_text: Column) -> Column:
     parsed = F.from_json(json_text, _TITLE_ENTITY_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     names = F.transform(F.filter(parsed, lambda e: F.coalesce(F.size(e["SurfaceForms"]), F.lit(0)) > 0),
                         lambda e: F.get(e["SurfaceForms"], 0))
-    return F.when(F.coalesce(is_list, F.lit(False)), F.coalesce(names, EMPTY_STRINGS)).otherwise(EMPTY_STRINGS)
+    return F.when(F.coalesce(is_list, F.lit(False)), F.coalesce(names, empty_strings())).otherwise(empty_strings())
 
 
 def entity_ids(entities: Column) -> Column:
     """entity_id of each typed record in order, null ids left out; null list gives []."""
     ids = F.filter(F.transform(entities, lambda e: e["entity_id"]), lambda x: x.isNotNull())
-    return F.coalesce(ids, EMPTY_STRINGS)
+    return F.coalesce(ids, empty_strings())

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headliner.functions.arrays import EMPTY_STRINGS, recent
+from headliner.functions.arrays import empty_strings, recent
 from headliner.functions.text import lower_tokens
 
 K1 = 1.5
@@ -229,7 +229,7 @@ def bm25_topk(impressions: DataFrame, titles: DataFrame, index: LexicalIndex, ca
     imps = with_query_key(impressions, clicks)
     ranked = topk_by_query(query_terms(imps, titles), index, catalog, k)
     return (imps.select(*keys, "qkey").join(ranked, "qkey", "left")
-            .select(*keys, F.coalesce("ranked", EMPTY_STRINGS).alias("ranked")))
+            .select(*keys, F.coalesce("ranked", empty_strings()).alias("ranked")))
 
 
 def article_weight_maps(index: LexicalIndex) -> DataFrame:
@@ -275,4 +275,4 @@ def bm25_rerank(impressions: DataFrame, titles: DataFrame, index: LexicalIndex,
     order = order_candidates(scored, keys, SCORE_DECIMALS)
     base = impressions.select(*keys, "candidates", "labels")
     return (base.join(order, list(keys), "left")
-            .select(*keys, "candidates", "labels", F.coalesce("reranked", EMPTY_STRINGS).alias("reranked")))
+            .select(*keys, "candidates", "labels", F.coalesce("reranked", empty_strings()).alias("reranked")))

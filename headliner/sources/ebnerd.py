@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headliner.functions.arrays import EMPTY_STRINGS
+from headliner.functions.arrays import empty_strings
 from headliner.functions.entities import entity_ids
 from headliner.functions.timeparse import ntz_as_utc
 from headliner.sources.mind import IMPRESSION_COLUMNS
@@ -41,13 +41,13 @@ def ebnerd_articles_scan(articles: DataFrame) -> DataFrame:
 
 
 def _candidates():
-    return F.coalesce(F.col("article_ids_inview").cast("array<string>"), EMPTY_STRINGS)
+    return F.coalesce(F.col("article_ids_inview").cast("array<string>"), empty_strings())
 
 
 def click_labels(behaviors: DataFrame) -> DataFrame:
     """Label each in-view article by whether it was clicked, and count stray clicks."""
     cands = _candidates()
-    clicked = F.coalesce(F.col("article_ids_clicked").cast("array<string>"), EMPTY_STRINGS)
+    clicked = F.coalesce(F.col("article_ids_clicked").cast("array<string>"), empty_strings())
     labels = F.transform(cands, lambda c: F.array_contains(clicked, c).cast("int"))
     stray = F.size(F.array_except(clicked, cands))
     return behaviors.select(F.col("impression_id").cast("string").alias("impression_id"),
@@ -76,13 +76,13 @@ def attach_user_history(behaviors: DataFrame, history: DataFrame) -> DataFrame:
                             F.col("user_id").cast("string").alias("user_id"), "source_split")
     joined = imps.join(user_histories(history), ["user_id", "source_split"], "left")
     return joined.select("impression_id", "user_id", unified_split("source_split").alias("split"),
-                         F.coalesce("history", EMPTY_STRINGS).alias("history"))
+                         F.coalesce("history", empty_strings()).alias("history"))
 
 
 def ebnerd_behaviors_scan(behaviors: DataFrame, history: DataFrame) -> DataFrame:
     """Impressions of both folders in the unified schema, with labels and histories."""
     cands = _candidates()
-    clicked = F.coalesce(F.col("article_ids_clicked").cast("array<string>"), EMPTY_STRINGS)
+    clicked = F.coalesce(F.col("article_ids_clicked").cast("array<string>"), empty_strings())
     imps = behaviors.select(
         F.col("impression_id").cast("string").alias("impression_id"),
         F.col("user_id").cast("string").alias("user_id"),
@@ -94,7 +94,7 @@ def ebnerd_behaviors_scan(behaviors: DataFrame, history: DataFrame) -> DataFrame
     joined = imps.join(user_histories(history), ["user_id", "source_split"], "left")
     return joined.select(
         "impression_id", "user_id", "time",
-        F.coalesce("history", EMPTY_STRINGS).alias("history"),
+        F.coalesce("history", empty_strings()).alias("history"),
         "candidates", "labels",
         unified_split("source_split").alias("split"),
         F.lit("ebnerd").alias("dataset"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headliner.functions.arrays import EMPTY_STRINGS
+from headliner.functions.arrays import empty_strings
 from headliner.functions.entities import surface_forms
 from headliner.functions.text import TOKEN_PATTERN, search_text, split_whitespace
 from headliner.functions.timeparse import parse_us_time
@@ -67,7 +67,7 @@ def article_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _impression_tokens(text: Column) -> Column:
-    return F.coalesce(split_whitespace(text), EMPTY_STRINGS)
+    return F.coalesce(split_whitespace(text), empty_strings())
 
 
 def _token_candidate(tok: Column) -> Column:
@@ -109,7 +109,7 @@ def annotate_behaviors(behaviors: DataFrame) -> DataFrame:
     parsed = behaviors.select(
         "impression_id", "user_id",
         parse_us_time(F.col("time")).alias("time"),
-        F.coalesce(split_whitespace(F.col("history")), EMPTY_STRINGS).alias("history"),
+        F.coalesce(split_whitespace(F.col("history")), empty_strings()).alias("history"),
         cands, labels,
         F.col("source_split").alias("split"),
         F.lit("mind").alias("dataset"),

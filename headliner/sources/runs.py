@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headliner.functions.arrays import EMPTY_STRINGS
+from headliner.functions.arrays import empty_strings
 
 RUN_COLUMNS = ["run_id", "impression_id", "user_id", "split", "candidates", "labels", "ranked"]
 
@@ -24,9 +24,9 @@ def annotate_runs(runs: DataFrame, run_id: str | None = None) -> DataFrame:
               .when(F.exists("labels", lambda x: x.isNull() | ~x.isin(0, 1)), F.lit("label not 0 or 1")))
     return keyed.select(
         "row_key", "run_id", "impression_id", "user_id", F.col("source_split").alias("split"),
-        F.coalesce("candidates", EMPTY_STRINGS).alias("candidates"),
+        F.coalesce("candidates", empty_strings()).alias("candidates"),
         F.coalesce("labels", F.array().cast("array<int>")).alias("labels"),
-        F.coalesce("ranked", EMPTY_STRINGS).alias("ranked"),
+        F.coalesce("ranked", empty_strings()).alias("ranked"),
         reason.alias("invalid_reason"))
 
 
