@@ -16,7 +16,8 @@ def user_features(split: DataFrame, decay: float = 0.9, by: tuple[str, ...] = ("
     shuffle.
     """
     latest = (split.where(F.col("fold").isNotNull()) if "fold" in by else split)
-    latest = latest.groupBy(*by).agg(F.max_by("history", "time").alias("history"))
+    # ties on the latest time go to the largest history, so reruns agree
+    latest = latest.groupBy(*by).agg(F.max_by("history", F.struct("time", "history")).alias("history"))
     return latest.select(*by, "history", recency_weights(F.col("history"), decay).alias("recency_weights"))
 
 

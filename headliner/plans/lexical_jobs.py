@@ -105,11 +105,11 @@ def mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) ->
     with_list = queried.join(ranked, "qkey", "inner")
     result = mean_recall(with_list, ranked_col="ranked")
     if write:
-        result = _write_report(spark, result, "recall/bm25")
+        result = write_report(spark, result, "recall/bm25")
     return result
 
 
-def _write_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def write_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     from headliner.sinks.reports import write_json_lines
     from headliner.session import run_dir
     path = run_dir(spark, name)

@@ -58,12 +58,13 @@ def user_histories(history: DataFrame) -> DataFrame:
     """One history per (user, source folder): ids as text, null entries dropped.
 
     Rows without a user never match.  Several rows for one user and folder
-    collapse to any one of them in a partially aggregated group-by.
+    collapse to the smallest history in array order, in a partially
+    aggregated group-by, so the choice is the same on every run.
     """
     return (history.where(F.col("user_id").isNotNull())
             .select(F.col("user_id").cast("string").alias("user_id"), "source_split",
                     F.array_compact(F.col("article_id_fixed").cast("array<string>")).alias("history"))
-            .groupBy("user_id", "source_split").agg(F.any_value("history").alias("history")))
+            .groupBy("user_id", "source_split").agg(F.min("history").alias("history")))
 
 
 def attach_user_history(behaviors: DataFrame, history: DataFrame) -> DataFrame:
