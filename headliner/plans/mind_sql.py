@@ -219,3 +219,85 @@ SELECT k::INTEGER AS k,
                     / len(relevant)), 0.0) AS recall,
        count(rel1.impression_id) AS n
 FROM ks LEFT JOIN rel1 ON true GROUP BY k""")
+
+# ---------------------------------------------------------------- scans, folds and features
+
+# First surface form of each title entity; anything but a JSON list gives [].
+_ENTITIES = """CASE WHEN json_valid(title_entities) AND json_type(title_entities) = 'ARRAY' THEN
+    list_filter(list_transform(json_extract(title_entities, '$[*]'),
+        lambda e: CASE WHEN json_type(e, '$.SurfaceForms') = 'ARRAY' AND json_array_length(e, '$.SurfaceForms') > 0
+                       THEN json_extract_string(e, '$.SurfaceForms[0]') END),
+        lambda x: x IS NOT NULL)
+  ELSE []::VARCHAR[] END"""
+
+MIND_NEWS_SCAN_SQL = f"""
+SELECT article_id, coalesce(title, '') AS title, coalesce(abstract, '') AS abstract, '' AS body,
+       coalesce(category, '') AS category, coalesce(subcategory, '') AS subcategory,
+       {_ENTITIES} AS entities, 'mind' AS dataset, source_split AS split
+FROM mind_news"""
+
+TITLE_ENTITIES_SQL = f"SELECT article_id, source_split, {_ENTITIES} AS entities FROM mind_news"
+
+MIND_ARTICLE_MERGE_SQL = f"""
+SELECT article_id, title, abstract, body, category, subcategory, entities, dataset FROM (
+  SELECT *, row_number() OVER (PARTITION BY article_id
+                               ORDER BY CASE WHEN split = 'train' THEN 0 ELSE 1 END) AS rn
+  FROM ({MIND_NEWS_SCAN_SQL})) WHERE rn = 1"""
+
+ARTICLE_TEXT_SQL = "WITH " + CATALOG_CTE + "\nSELECT article_id, text FROM txt"
+
+ARTICLE_TOKENS_SQL = "WITH " + CATALOG_CTE + """
+SELECT article_id, pos::INTEGER AS pos, token FROM (
+  SELECT article_id, unnest(toks) AS token, unnest(generate_series(0, len(toks) - 1)) AS pos FROM docs)"""
+
+MIND_BEHAVIORS_SCAN_SQL = ("WITH " + IMPRESSIONS_CTE
+                           + "\nSELECT impression_id, user_id, time, history, candidates, labels, split, dataset FROM imp")
+
+DECODE_IMPRESSIONS_SQL = ("WITH " + IMPRESSIONS_CTE + """
+SELECT impression_id, split AS source_split, candidates, labels,
+       n_unlabelled::INTEGER AS n_unlabelled, n_bad::INTEGER AS n_bad FROM beh_dec""")
+
+TEMPORAL_SPLIT_SQL = "WITH " + FOLDS_CTE + "\nSELECT impression_id, split, user_id, time, fold FROM folds"
+
+LEAKAGE_CHECK_SQL = "WITH " + FOLDS_CTE + """,
+names AS (SELECT unnest(['train', 'val', 'test']) AS fold),
+ranges AS (SELECT n.fold, count(f.time) AS n_rows, min(f.time) AS min_time, max(f.time) AS max_time
+           FROM names n LEFT JOIN folds f USING (fold) GROUP BY n.fold),
+ok AS (
+  SELECT bool_and(a.n_rows = 0 OR b.n_rows = 0 OR a.max_time <= b.min_time) AS ordered
+  FROM ranges a JOIN ranges b
+    ON (a.fold, b.fold) IN (('train', 'val'), ('val', 'test'), ('train', 'test')))
+SELECT fold, n_rows, min_time, max_time, ordered FROM ranges, ok"""
+
+_WEIGHTS = "list_transform(generate_series(1, len(history)), lambda i: pow(0.9, len(history) - i))"
+
+USER_FEATURES_CTE = FOLDS_CTE + """,
+latest AS (
+  SELECT fold, user_id, history FROM (
+    SELECT fold, user_id, history,
+           row_number() OVER (PARTITION BY fold, user_id ORDER BY time DESC, history DESC) AS rn
+    FROM folds WHERE fold IS NOT NULL) WHERE rn = 1)"""
+
+USER_FEATURES_SQL = ("WITH " + USER_FEATURES_CTE
+                     + f"\nSELECT fold, user_id, history, {_WEIGHTS} AS recency_weights FROM latest")
+
+RECENCY_WEIGHTS_SQL = ("WITH " + USER_FEATURES_CTE
+                       + f"\nSELECT fold, user_id, {_WEIGHTS} AS recency_weights FROM latest")
+
+RECENT_HISTORY_SQL = ("WITH " + IMPRESSIONS_CTE + """
+SELECT impression_id, split, list_slice(history, greatest(1, len(history) - 4), len(history)) AS recent FROM imp""")
+
+RELEVANT_ITEMS_SQL = ("WITH " + IMPRESSIONS_CTE + """,
+rel AS (SELECT impression_id, split,
+               list_filter(list_transform(generate_series(1, len(candidates)),
+                                          lambda i: CASE WHEN labels[i] = 1 THEN candidates[i] END),
+                           lambda x: x IS NOT NULL) AS relevant FROM imp)
+SELECT * FROM rel WHERE len(relevant) > 0""")
+
+STORE_MANIFEST_SQL = "WITH " + USER_FEATURES_CTE + "," + CATALOG_CTE + """,
+names AS (SELECT unnest(['train', 'val', 'test']) AS fold)
+SELECT 'mind' AS dataset, 'articles' AS item, NULL::VARCHAR AS fold, count(*) AS n FROM cat
+UNION ALL
+SELECT 'mind', 'impressions', n.fold, count(f.impression_id) FROM names n LEFT JOIN folds f USING (fold) GROUP BY n.fold
+UNION ALL
+SELECT 'mind', 'users', n.fold, count(DISTINCT l.user_id) FROM names n LEFT JOIN latest l USING (fold) GROUP BY n.fold"""
