@@ -5,8 +5,9 @@ terms ``(term, df, idf)`` and a one-row corpus ``(n_docs, avgdl, mean_raw)``.
 Scoring is an equi-join of query terms to postings on ``term`` followed by a
 sum per (query, article); nothing is collected to the driver.
 
-Queries are keyed by their recent-click list (``qkey``), so impressions that
-share a query (the same user in one folder, most often) are scored once.
+Queries are keyed by their recent-click list (``qkey``, numbered ``qid``), so
+impressions that share a query (the same user in one folder, most often) are
+scored once.
 """
 
 from __future__ import annotations
@@ -134,50 +135,65 @@ def with_query_key(impressions: DataFrame, clicks: int = QUERY_CLICKS) -> DataFr
     return impressions.withColumn("qkey", recent(F.col("history"), clicks))
 
 
-def query_terms(qkeys: DataFrame, titles: DataFrame) -> DataFrame:
+def query_ids(keyed: DataFrame) -> DataFrame:
+    """Distinct ``qkey`` values with an exact long id ``qid``.
+
+    The ids are assigned once and the table is checkpointed, so recomputing
+    a later stage can never renumber them.  Scoring, windows and joins then
+    run on the long id instead of the list.
+    """
+    from headliner.session import checkpoint_dir
+    checkpoint_dir(keyed.sparkSession)
+    ids = keyed.select("qkey").distinct().withColumn("qid", F.monotonically_increasing_id())
+    return ids.checkpoint(eager=True)
+
+
+def keyed_queries(impressions: DataFrame, clicks: int = QUERY_CLICKS) -> tuple[DataFrame, DataFrame]:
+    """Impressions with ``qkey`` and ``qid``, and the (qid, qkey) table of distinct queries."""
+    imps = with_query_key(impressions, clicks)
+    ids = query_ids(imps)
+    return imps.join(ids, "qkey"), ids
+
+
+def query_terms(ids: DataFrame, titles: DataFrame) -> DataFrame:
     """Terms and counts of each distinct query: the concatenated title tokens of its clicks.
 
     An id missing from the catalog still uses its slot and adds no terms.
     """
-    slots = qkeys.select("qkey").distinct().select("qkey", F.posexplode("qkey").alias("slot", "article_id"))
+    slots = ids.select("qid", F.posexplode("qkey").alias("slot", "article_id"))
     toks = (slots.join(titles.select("article_id", "title"), "article_id", "left")
-            .select("qkey", F.explode(lower_tokens(F.col("title"))).alias("term")))
-    return toks.groupBy("qkey", "term").agg(F.count("*").cast("int").alias("qtf"))
+            .select("qid", F.explode(lower_tokens(F.col("title"))).alias("term")))
+    return toks.groupBy("qid", "term").agg(F.count("*").cast("int").alias("qtf"))
 
 
 def bm25_queries(impressions: DataFrame, titles: DataFrame, clicks: int = QUERY_CLICKS) -> DataFrame:
     """One row per impression and distinct query term, with its count."""
-    imps = with_query_key(impressions, clicks)
-    terms = query_terms(imps, titles)
-    return imps.select("impression_id", "split", "qkey").join(terms, "qkey").drop("qkey")
+    imps, ids = keyed_queries(impressions, clicks)
+    terms = query_terms(ids, titles)
+    return imps.select("impression_id", "split", "qid").join(terms, "qid").drop("qid")
 
 
 def _ranked_score(col: str = "score") -> Column:
     return F.round(F.col(col), SCORE_DECIMALS)
 
 
-def query_scores(terms: DataFrame, index: LexicalIndex, partitions: int | None = None) -> DataFrame:
-    """BM25 score of every (query, article) pair sharing at least one term.
-
-    The sum runs after one repartition by query, so the following top-K
-    window needs no further shuffle.
-    """
+def query_scores(terms: DataFrame, index: LexicalIndex) -> DataFrame:
+    """BM25 score of every (query, article) pair sharing at least one term."""
     joined = terms.join(index.weights(), "term").select(
-        "qkey", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
-    return _sum_by_query(joined, partitions)
+        "qid", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
+    return _sum_by_query(joined)
 
 
-def _sum_by_query(parts: DataFrame, partitions: int | None) -> DataFrame:
-    parts = parts.repartition(partitions, "qkey") if partitions else parts.repartition("qkey")
-    return parts.groupBy("qkey", "article_id").agg(F.sum("part").alias("score"))
+def _sum_by_query(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("qid", "article_id").agg(F.sum("part").alias("score"))
 
 
 def bm25_scores(impressions: DataFrame, titles: DataFrame, index: LexicalIndex,
                 clicks: int = QUERY_CLICKS) -> DataFrame:
     """Per impression, the score of each article sharing a term with its query."""
-    imps = with_query_key(impressions, clicks)
-    scores = query_scores(query_terms(imps, titles), index)
-    return imps.select("impression_id", "split", "qkey").join(scores, "qkey").select(
+    imps, ids = keyed_queries(impressions, clicks)
+    scores = query_scores(query_terms(ids, titles), index)
+    return imps.select("impression_id", "split", "qid").join(scores, "qid").select(
         "impression_id", "split", "article_id", "score")
 
 
@@ -197,27 +213,27 @@ def topk_by_query(terms: DataFrame, index: LexicalIndex, catalog: DataFrame, k:
     which keeps the same argument exact.
     """
     joined = terms.join(index.weights(), "term").select(
-        "qkey", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
-    queries = terms.select("qkey").distinct()
+        "qid", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
+    queries = terms.select("qid").distinct()
     if not index.has_negative_idf():
         pads = lowest_ids(catalog, k)
-        pad_rows = queries.select("qkey", F.explode(F.array(*[F.lit(p) for p in pads]).cast("array<string>"))
+        pad_rows = queries.select("qid", F.explode(F.array(*[F.lit(p) for p in pads]).cast("array<string>"))
                                   .alias("article_id")) if pads else None
     else:
-        scores = _sum_by_query(joined, None)
-        neg = (scores.where(_ranked_score() < 0).groupBy("qkey").agg(F.count("*").alias("neg")))
+        scores = _sum_by_query(joined)
+        neg = (scores.where(_ranked_score() < 0).groupBy("qid").agg(F.count("*").alias("neg")))
         max_neg = neg.agg(F.max("neg")).first()[0] or 0
         pads = lowest_ids(catalog, k + int(max_neg))
-        pad_rows = (queries.join(neg, "qkey", "left")
-                    .select("qkey", F.explode(F.slice(F.array(*[F.lit(p) for p in pads]), 1,
+        pad_rows = (queries.join(neg, "qid", "left")
+                    .select("qid", F.explode(F.slice(F.array(*[F.lit(p) for p in pads]), 1,
                                                       F.lit(k) + F.coalesce("neg", F.lit(0)).cast("int")))
                             .alias("article_id"))) if pads else None
     if pad_rows is not None:
         joined = joined.unionByName(pad_rows.withColumn("part", F.lit(0.0)))
-    scores = _sum_by_query(joined, None)
-    w = Window.partitionBy("qkey").orderBy(_ranked_score().desc(), F.col("article_id").asc())
+    scores = _sum_by_query(joined)
+    w = Window.partitionBy("qid").orderBy(_ranked_score().desc(), F.col("article_id").asc())
     top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.groupBy("qkey").agg(
+    return top.groupBy("qid").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "article_id"))), lambda s: s["article_id"])
         .alias("ranked"))
 
@@ -226,9 +242,9 @@ def bm25_topk(impressions: DataFrame, titles: DataFrame, index: LexicalIndex, ca
               k: int = TOP_K, clicks: int = QUERY_CLICKS, keys: tuple[str, ...] = ("impression_id", "split"),
               ) -> DataFrame:
     """Top ``k`` articles of the whole catalog per impression; an empty query gets []."""
-    imps = with_query_key(impressions, clicks)
-    ranked = topk_by_query(query_terms(imps, titles), index, catalog, k)
-    return (imps.select(*keys, "qkey").join(ranked, "qkey", "left")
+    imps, ids = keyed_queries(impressions, clicks)
+    ranked = topk_by_query(query_terms(ids, titles), index, catalog, k)
+    return (imps.select(*keys, "qid").join(ranked, "qid", "left")
             .select(*keys, F.coalesce("ranked", empty_strings()).alias("ranked")))
 
 
@@ -246,12 +262,12 @@ def rerank_scores(impressions: DataFrame, titles: DataFrame, index: LexicalIndex
     and its query's term-count map (join on the query); the score is a map
     lookup per query term.  Unknown ids and empty queries score 0.
     """
-    imps = with_query_key(impressions, clicks)
-    qmaps = query_terms(imps, titles).groupBy("qkey").agg(
+    imps, ids = keyed_queries(impressions, clicks)
+    qmaps = query_terms(ids, titles).groupBy("qid").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "qtf"))).alias("qmap"))
-    pos = imps.select(*keys, "qkey", F.posexplode("candidates").alias("pos", "article_id"))
+    pos = imps.select(*keys, "qid", F.posexplode("candidates").alias("pos", "article_id"))
     scored = (pos.join(article_weight_maps(index), "article_id", "left")
-              .join(qmaps, "qkey", "left"))
+              .join(qmaps, "qid", "left"))
     score = F.aggregate(
         F.coalesce(F.map_entries("qmap"), F.array().cast("array<struct<key:string,value:int>>")),
         F.lit(0.0).cast("double"),

@@ -99,10 +99,10 @@ def mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) ->
     catalog = inputs.mind_catalog(spark, data_dir)
     rows = inputs.mind_validation(spark, data_dir, distinct=False)
     index = _mind_index(spark, data_dir)
-    queried = lexical.with_query_key(rows, lexical.QUERY_CLICKS)
-    terms = lexical.query_terms(queried, catalog)
+    queried, ids = lexical.keyed_queries(rows, lexical.QUERY_CLICKS)
+    terms = lexical.query_terms(ids, catalog)
     ranked = lexical.topk_by_query(terms, index, catalog, lexical.TOP_K)
-    with_list = queried.join(ranked, "qkey", "inner")
+    with_list = queried.join(ranked, "qid", "inner")
     result = mean_recall(with_list, ranked_col="ranked")
     if write:
         result = write_report(spark, result, "recall/bm25")

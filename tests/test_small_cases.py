@@ -96,7 +96,7 @@ def test_bm25_floored_idf_and_scores(spark):
     texts, index = _football_index(spark)
     idf = {r["term"]: r["idf"] for r in index.terms.collect()}
     assert idf["football"] == pytest.approx(0.099327, abs=1e-6)
-    terms = spark.createDataFrame([(["q"], "football", 1)], "qkey array<string>, term string, qtf int")
+    terms = spark.createDataFrame([(0, "football", 1)], "qid long, term string, qtf int")
     scores = {r["article_id"]: r["score"] for r in lexical.query_scores(terms, index).collect()}
     assert scores["A1"] == pytest.approx(0.104008, abs=1e-6)
     assert scores["A3"] == pytest.approx(0.091126, abs=1e-6)
