@@ -131,3 +131,8 @@ def ebnerd_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ebnerd_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest full history (never cut) and recency weights per fold and ebnerd user."""
     return features.user_features(inputs.ebnerd_folds(spark, data_dir))
+
+
+def mind_behaviors_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-log rows that cannot be parsed, with their raw text and the reason."""
+    return mind.mind_behaviors_quarantine(read_table(spark, data_dir, "mind_behaviors"))

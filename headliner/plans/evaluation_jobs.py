@@ -247,3 +247,10 @@ def retriever_comparison(spark: SparkSession, data_dir: str, lexical_run: str =
                     F.col("vector").cast("double").alias("vector"),
                     (F.col("vector") - F.col("lexical")).cast("double").alias("delta"))
             .orderBy("metric"))
+
+
+def ranking_runs_quarantine(spark: SparkSession, data_dir: str, run_id: str = inputs.LEXICAL_RUN) -> DataFrame:
+    """Rows of one run that cannot be evaluated, with the reason."""
+    from headliner.sources.runs import ranking_runs_quarantine as rejected
+    return rejected(read_table(spark, data_dir, "ranking_runs"), run_id).select(
+        "run_id", "impression_id", "split", "candidates", "labels", "invalid_reason")

@@ -108,3 +108,8 @@ def semantic_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write.parquet(f"{path}/table")
     _recall(spark, data_dir, vectors, by_key, write=True)
     return spark.read.parquet(f"{path}/table")
+
+
+def vector_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of unusable vector rows, rows for unknown ids and catalog articles without a vector."""
+    return vector_report(read_table(spark, data_dir, "article_vectors"), inputs.mind_catalog(spark, data_dir))
