@@ -113,3 +113,37 @@ def semantic_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of unusable vector rows, rows for unknown ids and catalog articles without a vector."""
     return vector_report(read_table(spark, data_dir, "article_vectors"), inputs.mind_catalog(spark, data_dir))
+
+
+def approximate_semantic_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top 200 per validation impression from a k-means inverted-file index."""
+    vectors = _stored_vectors(spark, data_dir)
+    return semantic.approximate_semantic_topk(inputs.mind_validation(spark, data_dir), vectors)
+
+
+def embed_articles(spark: SparkSession, data_dir: str, model: str = "token-hash-32") -> DataFrame:
+    """Encode the search text of every merged mind article with a named encoder."""
+    from headliner.operators.encoders import embed_articles as encode
+    return encode(inputs.mind_texts(spark, data_dir), model)
+
+
+def embedding_store_refresh(spark: SparkSession, data_dir: str, model: str = "token-hash-32") -> DataFrame:
+    """Refresh the stored vectors of the mind catalog for ``model`` and publish the new version.
+
+    The supplied ``article_vectors`` rows and the previously published
+    version are both offered for reuse; only catalog articles with no
+    current vector for the model (or whose text changed) are encoded.
+    """
+    from headliner.operators.encoders import refresh_embeddings
+    from headliner.session import current_build, publish, work_dir
+    root = f"{work_dir(spark)}/embeddings/mind"
+    supplied = read_table(spark, data_dir, "article_vectors").select("article_id", "embedding", "model")
+    previous = current_build(spark, root)
+    stored = supplied.withColumn("text_hash", F.lit(None).cast("bigint"))
+    if previous is not None:
+        stored = spark.read.parquet(previous).select("article_id", "embedding", "model", "text_hash").unionByName(stored)
+    fresh = refresh_embeddings(inputs.mind_texts(spark, data_dir), stored, model)
+    path = run_dir(spark, "embeddings/mind/versions")
+    fresh.write.parquet(path)
+    publish(spark, root, path)
+    return spark.read.parquet(path)
