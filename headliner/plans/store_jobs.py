@@ -116,3 +116,30 @@ def pipe_load_impressions(flat: DataFrame) -> DataFrame:
 def store_pipe_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the flat impressions export back into typed lists."""
     return pipe_load_impressions(store_pipe_export(spark, data_dir))
+
+
+def ebnerd_rerank_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the ebnerd store, rerank its validation impressions lexically and write submission lines.
+
+    Articles (with their search text) and fold-val impressions are read back
+    from the published store build, one row per impression id.  Lines are
+    written as text in impression id order.
+    """
+    from headliner.operators import lexical
+    from headliner.operators.submission import candidate_ranks_expr, submission_line
+    from headliner.sinks.reports import write_lines
+    ebnerd_store_build(spark, data_dir)
+    build = current_store(spark, "ebnerd")
+    articles = spark.read.parquet(f"{build}/articles")
+    val = (spark.read.parquet(f"{build}/impressions").where(F.col("fold") == "val")
+           .dropDuplicates(["impression_id"]))
+    index = lexical.build_or_load_index(spark, articles.select("article_id", "text"),
+                                        f"{work_dir(spark)}/bm25/ebnerd")
+    reranked = lexical.bm25_rerank(val, articles, index, keys=("impression_id",))
+    ranks = candidate_ranks_expr(F.col("candidates"), F.col("reranked"))
+    lines = reranked.select("impression_id", submission_line(F.col("impression_id"), ranks).alias("line"),
+                            F.col("impression_id").cast("long").alias("order"))
+    path = run_dir(spark, "submissions/ebnerd-bm25-rerank")
+    write_lines(lines, "line", path, order_col="order")
+    return spark.read.text(path).select(
+        F.substring_index("value", " ", 1).alias("impression_id"), F.col("value").alias("line"))
