@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headliner.functions.arrays import empty_strings, recent
 from headliner.functions.text import lower_tokens
@@ -179,9 +180,7 @@ def _ranked_score(col: str = "score") -> Column:
 
 def query_scores(terms: DataFrame, index: LexicalIndex) -> DataFrame:
     """BM25 score of every (query, article) pair sharing at least one term."""
-    joined = terms.join(index.weights(), "term").select(
-        "qid", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
-    return _sum_by_query(joined)
+    return block_scores(terms, index, None)
 
 
 def _sum_by_query(parts: DataFrame) -> DataFrame:
@@ -202,26 +201,111 @@ def lowest_ids(catalog: DataFrame, n: int) -> list[str]:
     return [r[0] for r in catalog.select("article_id").distinct().orderBy("article_id").limit(n).collect()]
 
 
+# Queries and articles per block of the blocked scorer: a block pair's score
+# matrix holds at most QUERY_BLOCK x ARTICLE_BLOCK doubles (64 MiB).
+QUERY_BLOCK = 1024
+ARTICLE_BLOCK = 8192
+
+_BLOCK_SCHEMA = T.StructType([T.StructField("qid", T.LongType()), T.StructField("article_id", T.StringType()),
+                              T.StructField("score", T.DoubleType())])
+
+
+def _block_count(n: int, size: int) -> int:
+    return max(1, -(-n // size))
+
+
+def block_scores(terms: DataFrame, index: LexicalIndex, k: int | None,
+                 query_block: int = QUERY_BLOCK, article_block: int = ARTICLE_BLOCK) -> DataFrame:
+    """(qid, article_id, score) of the pairs sharing a term: all of them (k None) or each query's
+    best k per article block, by (score rounded to 9 decimals desc, article_id asc).
+
+    Queries are hashed into query blocks and articles into article blocks.
+    A block pair receives its queries' terms and only the postings of terms
+    its queries use (a semi-join on (query block, term)), and accumulates
+    ``qtf * weight`` term by term into a dense score matrix in numpy.  The
+    rows shuffled are the postings once per query block that needs them,
+    instead of one row per (query, term, article) triple.
+    """
+    n_q = terms.select("qid").distinct().count()
+    n_docs = index.corpus.select("n_docs").first()[0]
+    n_qb, n_ab = _block_count(n_q, query_block), _block_count(int(n_docs or 0), article_block)
+    qb = F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int")
+    ab = F.pmod(F.xxhash64("article_id"), F.lit(n_ab)).cast("int")
+    q = terms.select(qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_ab - 1)).cast("array<int>")).alias("ab"),
+                     "qid", F.col("term").alias("qterm"), "qtf")
+    needed = terms.select(qb.alias("pqb"), F.col("term").alias("pterm")).distinct()
+    p = (needed.join(index.weights(), F.col("pterm") == F.col("term"))
+         .select("pqb", ab.alias("pab"), "pterm", "article_id", "weight"))
+    decimals = SCORE_DECIMALS
+
+    def score_block(qpd, ppd):
+        import numpy as np
+        import pandas as pd
+        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "article_id": pd.Series([], dtype=object),
+                              "score": pd.Series([], dtype="float64")})
+        if len(qpd) == 0 or len(ppd) == 0:
+            return empty
+        qids, qi = np.unique(qpd["qid"].to_numpy(), return_inverse=True)
+        ids = ppd["article_id"].to_numpy(dtype=object)
+        doc_ids, di = np.unique(ids.astype(str), return_inverse=True)  # ascending text order
+        scores = np.zeros((len(qids), len(doc_ids)))
+        matched = np.zeros(scores.shape, dtype=bool)
+        qt, pt = qpd["qterm"].to_numpy(dtype=object), ppd["pterm"].to_numpy(dtype=object)
+        qorder, porder = np.argsort(qt, kind="stable"), np.argsort(pt, kind="stable")
+        qt_s, pt_s = qt[qorder], pt[porder]
+        qtf = qpd["qtf"].to_numpy(dtype=np.float64)[qorder]
+        w = ppd["weight"].to_numpy(dtype=np.float64)[porder]
+        qi_s, di_s = qi[qorder], di[porder]
+        terms_q, q_start = np.unique(qt_s, return_index=True)
+        terms_p, p_start = np.unique(pt_s, return_index=True)
+        q_end = np.append(q_start[1:], len(qt_s))
+        p_end = np.append(p_start[1:], len(pt_s))
+        p_pos = {t: i for i, t in enumerate(terms_p)}
+        for i, t in enumerate(terms_q):
+            j = p_pos.get(t)
+            if j is None:
+                continue
+            rows, cols = qi_s[q_start[i]:q_end[i]], di_s[p_start[j]:p_end[j]]
+            scores[np.ix_(rows, cols)] += np.outer(qtf[q_start[i]:q_end[i]], w[p_start[j]:p_end[j]])
+            matched[np.ix_(rows, cols)] = True
+        if k is None:
+            r, c = np.nonzero(matched)
+        else:
+            rounded = np.where(matched, np.round(scores, decimals), -np.inf)
+            take = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+            r = np.repeat(np.arange(len(qids)), take.shape[1])
+            c = take.reshape(-1)
+            keep = matched[r, c]
+            r, c = r[keep], c[keep]
+        return pd.DataFrame({"qid": qids[r].astype("int64"), "article_id": doc_ids[c].astype(object),
+                             "score": scores[r, c]})
+
+    return q.groupBy("qb", "ab").cogroup(p.groupBy("pqb", "pab")).applyInPandas(score_block, _BLOCK_SCHEMA)
+
+
 def topk_by_query(terms: DataFrame, index: LexicalIndex, catalog: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` catalog articles per non-empty query, zero-score articles filling short lists.
 
     Articles that share no term score 0.  Adding the k lowest article ids
     with score 0 to every query is exact as long as no score is negative:
     any unmatched article in the true top k would have k articles with a
-    lower id ahead of it.  When some IDF is negative (tiny corpora only) each
-    query is padded with ``k + its number of negative scores`` lowest ids,
-    which keeps the same argument exact.
+    lower id ahead of it.  Each article block keeps its best k per query,
+    so the final window sees at most ``k * (article blocks + 1)`` rows per
+    query.  When some IDF is negative (tiny corpora only) scoring falls back
+    to a plain join, and each query is padded with ``k + its number of
+    negative scores`` lowest ids, which keeps the same argument exact.
     """
-    joined = terms.join(index.weights(), "term").select(
-        "qid", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
     queries = terms.select("qid").distinct()
     if not index.has_negative_idf():
+        scored = block_scores(terms, index, k)
         pads = lowest_ids(catalog, k)
         pad_rows = queries.select("qid", F.explode(F.array(*[F.lit(p) for p in pads]).cast("array<string>"))
                                   .alias("article_id")) if pads else None
     else:
-        scores = _sum_by_query(joined)
-        neg = (scores.where(_ranked_score() < 0).groupBy("qid").agg(F.count("*").alias("neg")))
+        joined = terms.join(index.weights(), "term").select(
+            "qid", "article_id", (F.col("qtf") * F.col("weight")).alias("part"))
+        scored = _sum_by_query(joined)
+        neg = (scored.where(_ranked_score() < 0).groupBy("qid").agg(F.count("*").alias("neg")))
         max_neg = neg.agg(F.max("neg")).first()[0] or 0
         pads = lowest_ids(catalog, k + int(max_neg))
         pad_rows = (queries.join(neg, "qid", "left")
@@ -229,10 +313,12 @@ def topk_by_query(terms: DataFrame, index: LexicalIndex, catalog: DataFrame, k:
                                                       F.lit(k) + F.coalesce("neg", F.lit(0)).cast("int")))
                             .alias("article_id"))) if pads else None
     if pad_rows is not None:
-        joined = joined.unionByName(pad_rows.withColumn("part", F.lit(0.0)))
-    scores = _sum_by_query(joined)
+        padded = scored.unionByName(pad_rows.withColumn("score", F.lit(0.0)))
+        # a padding id that also matched keeps its real score
+        scored = padded.groupBy("qid", "article_id").agg(
+            F.max_by("score", F.abs("score")).alias("score"))
     w = Window.partitionBy("qid").orderBy(_ranked_score().desc(), F.col("article_id").asc())
-    top = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.groupBy("qid").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "article_id"))), lambda s: s["article_id"])
         .alias("ranked"))
