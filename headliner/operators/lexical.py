@@ -150,8 +150,12 @@ def query_ids(keyed: DataFrame) -> DataFrame:
 
 
 def keyed_queries(impressions: DataFrame, clicks: int = QUERY_CLICKS) -> tuple[DataFrame, DataFrame]:
-    """Impressions with ``qkey`` and ``qid``, and the (qid, qkey) table of distinct queries."""
-    imps = with_query_key(impressions, clicks)
+    """Impressions with ``qkey`` and ``qid``, and the (qid, qkey) table of distinct queries.
+
+    The keyed impressions are checkpointed, so the parsing and filtering
+    that produced them runs once however many stages read them.
+    """
+    imps = with_query_key(impressions, clicks).checkpoint(eager=True)
     ids = query_ids(imps)
     return imps.join(ids, "qkey"), ids
 
@@ -329,8 +333,12 @@ def bm25_topk(impressions: DataFrame, titles: DataFrame, index: LexicalIndex, ca
               ) -> DataFrame:
     """Top ``k`` articles of the whole catalog per impression; an empty query gets []."""
     imps, ids = keyed_queries(impressions, clicks)
-    ranked = topk_by_query(query_terms(ids, titles), index, catalog, k)
-    return (imps.select(*keys, "qid").join(ranked, "qid", "left")
+    return attach_ranked(imps, topk_by_query(query_terms(ids, titles), index, catalog, k), keys)
+
+
+def attach_ranked(keyed: DataFrame, ranked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each keyed impression with the list of its query; [] for an empty query."""
+    return (keyed.select(*keys, "qid").join(ranked, "qid", "left")
             .select(*keys, F.coalesce("ranked", empty_strings()).alias("ranked")))
 
 
@@ -340,16 +348,15 @@ def article_weight_maps(index: LexicalIndex) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("wmap"))
 
 
-def rerank_scores(impressions: DataFrame, titles: DataFrame, index: LexicalIndex,
-                  clicks: int = QUERY_CLICKS, keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
-    """Score each candidate position against its impression's query; only candidates are scored.
+def rerank_scores(imps: DataFrame, terms: DataFrame, index: LexicalIndex,
+                  keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
+    """Score each candidate position of keyed impressions against its query; only candidates are scored.
 
     Each position meets its article's term-weight map (join on the article)
     and its query's term-count map (join on the query); the score is a map
     lookup per query term.  Unknown ids and empty queries score 0.
     """
-    imps, ids = keyed_queries(impressions, clicks)
-    qmaps = query_terms(ids, titles).groupBy("qid").agg(
+    qmaps = terms.groupBy("qid").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "qtf"))).alias("qmap"))
     pos = imps.select(*keys, "qid", F.posexplode("candidates").alias("pos", "article_id"))
     scored = (pos.join(article_weight_maps(index), "article_id", "left")
@@ -373,8 +380,15 @@ def order_candidates(scored: DataFrame, keys: tuple[str, ...], decimals: int) ->
 def bm25_rerank(impressions: DataFrame, titles: DataFrame, index: LexicalIndex, clicks: int = QUERY_CLICKS,
                 keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
     """Each impression's own candidates reordered by BM25; every position stays."""
-    scored = rerank_scores(impressions, titles, index, clicks, keys)
+    imps, ids = keyed_queries(impressions, clicks)
+    return rerank_keyed(imps, query_terms(ids, titles), index, keys)
+
+
+def rerank_keyed(imps: DataFrame, terms: DataFrame, index: LexicalIndex,
+                 keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
+    """Candidates of keyed impressions reordered by BM25 against their query terms."""
+    scored = rerank_scores(imps, terms, index, keys)
     order = order_candidates(scored, keys, SCORE_DECIMALS)
-    base = impressions.select(*keys, "candidates", "labels")
+    base = imps.select(*keys, "candidates", "labels")
     return (base.join(order, list(keys), "left")
             .select(*keys, "candidates", "labels", F.coalesce("reranked", empty_strings()).alias("reranked")))

@@ -100,10 +100,13 @@ def mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) ->
     rows = inputs.mind_validation(spark, data_dir, distinct=False)
     index = _mind_index(spark, data_dir)
     queried, ids = lexical.keyed_queries(rows, lexical.QUERY_CLICKS)
-    terms = lexical.query_terms(ids, catalog)
-    ranked = lexical.topk_by_query(terms, index, catalog, lexical.TOP_K)
-    with_list = queried.join(ranked, "qid", "inner")
-    result = mean_recall(with_list, ranked_col="ranked")
+    ranked = lexical.topk_by_query(lexical.query_terms(ids, catalog), index, catalog, lexical.TOP_K)
+    return recall_report(spark, queried, ranked, write)
+
+
+def recall_report(spark: SparkSession, keyed_rows: DataFrame, ranked: DataFrame, write: bool) -> DataFrame:
+    """Mean recall of keyed rows whose query has a list (non-empty query), optionally written."""
+    result = mean_recall(keyed_rows.join(ranked, "qid", "inner"), ranked_col="ranked")
     if write:
         result = write_report(spark, result, "recall/bm25")
     return result
@@ -122,21 +125,25 @@ def write_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def bm25_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index, retrieve the catalog top 200, rerank candidates, measure recall and save the rankings.
 
-    The query terms are computed once and shared by the top-K, the rerank
-    and the recall report.
+    The validation rows are keyed once (copies kept for the recall), and
+    the query terms and top-K lists computed once are shared by the saved
+    rankings, the rerank and the recall report.
     """
     from headliner.session import run_dir
     catalog = inputs.mind_catalog(spark, data_dir)
     index = _mind_index(spark, data_dir)
-    val = inputs.mind_validation(spark, data_dir)
-    ranked = lexical.bm25_topk(val, catalog, index, catalog)
-    reranked = lexical.bm25_rerank(val, catalog, index).select("impression_id", "split", "reranked")
+    rows, ids = lexical.keyed_queries(inputs.mind_validation(spark, data_dir, distinct=False))
+    val = rows.dropDuplicates(["impression_id", "split"])
+    terms = lexical.query_terms(ids, catalog)
+    path = run_dir(spark, "rankings/bm25")
+    lexical.topk_by_query(terms, index, catalog, lexical.TOP_K).write.parquet(f"{path}/by_query")
+    ranked = spark.read.parquet(f"{path}/by_query")
+    reranked = lexical.rerank_keyed(val, terms, index).select("impression_id", "split", "reranked")
     out = (val.select("impression_id", "split", "user_id", "candidates", "labels")
-           .join(ranked, ["impression_id", "split"], "left")
+           .join(lexical.attach_ranked(val, ranked, ("impression_id", "split")), ["impression_id", "split"], "left")
            .join(reranked, ["impression_id", "split"], "left")
            .select("impression_id", "split", "user_id", "candidates", "labels",
                    F.col("ranked").alias("bm25_ranked"), F.col("reranked").alias("bm25_reranked")))
-    path = run_dir(spark, "rankings/bm25")
-    out.write.parquet(path)
-    mean_recall_bm25(spark, data_dir, write=True)
-    return spark.read.parquet(path)
+    out.write.parquet(f"{path}/table")
+    recall_report(spark, rows, ranked, write=True)
+    return spark.read.parquet(f"{path}/table")

@@ -98,7 +98,7 @@ def semantic_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "rankings/semantic")
     semantic.top_by_key(uv, vectors).write.parquet(f"{path}/by_key")
     by_key = spark.read.parquet(f"{path}/by_key")
-    reranked = semantic.semantic_rerank(val.drop("qkey"), vectors).select("impression_id", "split", "reranked")
+    reranked = semantic.semantic_rerank(val, vectors).select("impression_id", "split", "reranked")
     out = (val.select("impression_id", "split", "user_id", "candidates", "labels", "qkey")
            .join(by_key, "qkey", "left")
            .join(reranked, ["impression_id", "split"], "left")

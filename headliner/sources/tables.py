@@ -56,9 +56,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text or lists to parse.  When such a table arrives
+# as fewer scan partitions than the session's parallelism (one file with one
+# row group, say), its rows are spread round-robin before parsing.  The
+# ranking runs keep their scan order, which their row keys rely on.
+SPREAD_TABLES = frozenset({"mind_news", "mind_behaviors", "ebnerd_articles", "ebnerd_behaviors",
+                           "ebnerd_history", "article_vectors"})
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table of a data folder with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in SPREAD_TABLES:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def read_mind_tsv(spark: SparkSession, path: str, kind: str, source_split: str) -> DataFrame:
