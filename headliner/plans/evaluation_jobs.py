@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headliner.functions.frames import attach_row
 from headliner.operators import beyond, bootstrap, metrics, slices, submission
 from headliner.plans import inputs
 from headliner.session import run_dir
@@ -211,9 +212,8 @@ def evaluation_report(spark: SparkSession, data_dir: str, run_id: str = inputs.L
     ci = bootstrap.bootstrap_ci(rows).select("metric", F.col("lo").alias("ci_lo"), F.col("hi").alias("ci_hi"))
     acc = (acc.join(ci.withColumn("slice", F.lit("all")), ["slice", "metric"], "left"))
     n_all = sliced.where(F.col("slice") == "all").select("n")
-    extra = (beyond.beyond_accuracy_metrics(rows, inputs.mind_catalog(spark, data_dir))
-             .select(*BEYOND).unpivot([], list(BEYOND), "metric", "value")
-             .crossJoin(n_all)
+    extra = (attach_row(beyond.beyond_accuracy_metrics(rows, inputs.mind_catalog(spark, data_dir))
+                        .select(*BEYOND).unpivot([], list(BEYOND), "metric", "value"), n_all)
              .select(F.lit("all").alias("slice"), "n", "metric", "value",
                      F.lit(None).cast("double").alias("ci_lo"), F.lit(None).cast("double").alias("ci_hi")))
     report = (acc.select("slice", "n", "metric", "value", "ci_lo", "ci_hi").unionByName(extra)

@@ -212,3 +212,16 @@ def test_article_text_strips_unicode_space(spark):
                                  "article_id string, title string, abstract string")
     got = {r["article_id"]: r["text"] for r in mind.article_text(arts).collect()}
     assert got == {"1": "Title an  abstract", "2": "t"}
+
+
+def test_head_tail_fallbacks(spark):
+    schema = "row_key long, run_id string, candidates array<string>, labels array<int>, history array<string>"
+    catalog = spark.createDataFrame([("a",), ("b",), ("c",)], "article_id string")
+    rows = spark.createDataFrame([(1, "hist", [], [], ["a", "a", "b"]), (2, "none", [], [], []),
+                                  (3, "cand", ["c", "c", "b"], [1, 0, 0], [])], schema)
+    got = {(r["run_id"], r["article_id"]): (r["exposures"], r["part"])
+           for r in slices.head_tail_articles(rows, catalog).collect()}
+    assert got[("hist", "a")] == (2, "head") and got[("hist", "b")] == (1, "tail")
+    assert {k[1]: v for k, v in got.items() if k[0] == "none"} == {"a": (0, "tail"), "b": (0, "tail"),
+                                                                    "c": (0, "tail")}
+    assert got[("cand", "c")] == (2, "head") and got[("cand", "b")] == (1, "tail")
