@@ -45,7 +45,8 @@ imp AS (
   FROM beh_dec
   WHERE time IS NOT NULL AND n_bad = 0 AND len(list_filter(labels, lambda x: x IS NULL)) = 0)"""
 
-FOLDS_CTE = IMPRESSIONS_CTE + """,
+# Folds of the impressions in a CTE named imp (test_days = 1, val_days = 1) and the distinct val rows.
+FOLDS_TAIL = """
 maxt AS (SELECT max(time) AS t FROM imp),
 folds AS (
   SELECT imp.*, CASE WHEN time > t - INTERVAL 1 DAY THEN 'test'
@@ -54,8 +55,10 @@ folds AS (
 val AS (SELECT DISTINCT impression_id, user_id, time, history, candidates, labels, split
         FROM folds WHERE fold = 'val')"""
 
+FOLDS_CTE = IMPRESSIONS_CTE + "," + FOLDS_TAIL
+
 # Merged catalog (train version wins), search text, tokens and the BM25 index.
-CATALOG_CTE = f"""
+MIND_CAT_CTE = f"""
 news AS (
   SELECT article_id, coalesce(title, '') AS title, coalesce(abstract, '') AS abstract,
          coalesce(category, '') AS category, coalesce(subcategory, '') AS subcategory, title_entities, source_split
@@ -64,7 +67,10 @@ cat AS (
   SELECT article_id, title, abstract, category, subcategory, title_entities FROM (
     SELECT *, row_number() OVER (PARTITION BY article_id
                                  ORDER BY CASE WHEN source_split = 'train' THEN 0 ELSE 1 END) AS rn
-    FROM news) WHERE rn = 1),
+    FROM news) WHERE rn = 1)"""
+
+# Search text, tokens and the BM25 index of the articles in a CTE named cat (article_id, title, abstract).
+BM25_CTES = f"""
 txt AS (SELECT article_id, title, {_strip(_strip('title') + " || ' ' || " + _strip('abstract'))} AS text FROM cat),
 docs AS (SELECT article_id, regexp_extract_all(lower(text), '{TOKEN}') AS toks FROM txt),
 corpus AS (SELECT count(*) AS n_docs, avg(len(toks)) AS avgdl FROM docs),
@@ -81,6 +87,8 @@ wpost AS (
          t.idf * p.tf * 2.5 / (p.tf + 1.5 * (1 - 0.75 + 0.75 * p.doc_len / c.avgdl)) AS weight
   FROM post p JOIN terms t USING (term), corpus c)"""
 
+CATALOG_CTE = MIND_CAT_CTE + "," + BM25_CTES
+
 QUERIES_CTE = f"""
 qslots AS (
   SELECT impression_id, split,
@@ -259,7 +267,8 @@ SELECT impression_id, split AS source_split, candidates, labels,
 
 TEMPORAL_SPLIT_SQL = "WITH " + FOLDS_CTE + "\nSELECT impression_id, split, user_id, time, fold FROM folds"
 
-LEAKAGE_CHECK_SQL = "WITH " + FOLDS_CTE + """,
+# Size and time range of each fold of a CTE named folds, and whether they are ordered.
+LEAKAGE_TAIL = """
 names AS (SELECT unnest(['train', 'val', 'test']) AS fold),
 ranges AS (SELECT n.fold, count(f.time) AS n_rows, min(f.time) AS min_time, max(f.time) AS max_time
            FROM names n LEFT JOIN folds f USING (fold) GROUP BY n.fold),
@@ -269,20 +278,25 @@ ok AS (
     ON (a.fold, b.fold) IN (('train', 'val'), ('val', 'test'), ('train', 'test')))
 SELECT fold, n_rows, min_time, max_time, ordered FROM ranges, ok"""
 
-_WEIGHTS = "list_transform(generate_series(1, len(history)), lambda i: pow(0.9, len(history) - i))"
+LEAKAGE_CHECK_SQL = "WITH " + FOLDS_CTE + "," + LEAKAGE_TAIL
 
-USER_FEATURES_CTE = FOLDS_CTE + """,
+WEIGHTS = "list_transform(generate_series(1, len(history)), lambda i: pow(0.9, len(history) - i))"
+
+# Each user's latest impression per fold (largest history on ties) as latest.
+USER_LATEST_TAIL = """
 latest AS (
   SELECT fold, user_id, history FROM (
     SELECT fold, user_id, history,
            row_number() OVER (PARTITION BY fold, user_id ORDER BY time DESC, history DESC) AS rn
     FROM folds WHERE fold IS NOT NULL) WHERE rn = 1)"""
 
+USER_FEATURES_CTE = FOLDS_CTE + "," + USER_LATEST_TAIL
+
 USER_FEATURES_SQL = ("WITH " + USER_FEATURES_CTE
-                     + f"\nSELECT fold, user_id, history, {_WEIGHTS} AS recency_weights FROM latest")
+                     + f"\nSELECT fold, user_id, history, {WEIGHTS} AS recency_weights FROM latest")
 
 RECENCY_WEIGHTS_SQL = ("WITH " + USER_FEATURES_CTE
-                       + f"\nSELECT fold, user_id, {_WEIGHTS} AS recency_weights FROM latest")
+                       + f"\nSELECT fold, user_id, {WEIGHTS} AS recency_weights FROM latest")
 
 RECENT_HISTORY_SQL = ("WITH " + IMPRESSIONS_CTE + """
 SELECT impression_id, split, list_slice(history, greatest(1, len(history) - 4), len(history)) AS recent FROM imp""")

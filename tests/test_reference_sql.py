@@ -8,8 +8,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from headliner.plans import evaluation_jobs, catalog_jobs, lexical_jobs, mind_sql, run_sql, semantic_jobs, semantic_sql
-from headliner.plans import store_jobs
+from headliner.plans import (catalog_jobs, ebnerd_sql, evaluation_jobs, lexical_jobs, mind_sql, run_sql, semantic_jobs,
+                             semantic_sql, store_jobs)
 
 CASES = [
     ("mind_news_scan", catalog_jobs.mind_news_scan, mind_sql.MIND_NEWS_SCAN_SQL),
@@ -58,6 +58,18 @@ CASES = [
     ("all_slices", evaluation_jobs.all_slices, run_sql.ALL_SLICES_SQL),
     ("sliced_ranking_metrics", evaluation_jobs.sliced_ranking_metrics, run_sql.SLICED_RANKING_METRICS_SQL),
     ("retriever_comparison", evaluation_jobs.retriever_comparison, run_sql.RETRIEVER_COMPARISON_SQL),
+    ("ebnerd_articles_scan", catalog_jobs.ebnerd_articles_scan, ebnerd_sql.EBNERD_ARTICLES_SCAN_SQL),
+    ("normalize_entities", catalog_jobs.normalize_entities, ebnerd_sql.NORMALIZE_ENTITIES_SQL),
+    ("click_labels", catalog_jobs.click_labels, ebnerd_sql.CLICK_LABELS_SQL),
+    ("ebnerd_behaviors_scan", catalog_jobs.ebnerd_behaviors_scan, ebnerd_sql.EBNERD_BEHAVIORS_SCAN_SQL),
+    ("attach_user_history", catalog_jobs.attach_user_history, ebnerd_sql.ATTACH_USER_HISTORY_SQL),
+    ("ebnerd_temporal_split", catalog_jobs.ebnerd_temporal_split, ebnerd_sql.EBNERD_TEMPORAL_SPLIT_SQL),
+    ("ebnerd_leakage_check", catalog_jobs.ebnerd_leakage_check, ebnerd_sql.EBNERD_LEAKAGE_CHECK_SQL),
+    ("ebnerd_user_features", catalog_jobs.ebnerd_user_features, ebnerd_sql.EBNERD_USER_FEATURES_SQL),
+    ("ebnerd_bm25_index", lexical_jobs.ebnerd_bm25_index, ebnerd_sql.EBNERD_BM25_INDEX_SQL),
+    ("ebnerd_bm25_rerank", lexical_jobs.ebnerd_bm25_rerank, ebnerd_sql.EBNERD_BM25_RERANK_SQL),
+    ("ebnerd_bm25_topk", lexical_jobs.ebnerd_bm25_topk, ebnerd_sql.EBNERD_BM25_TOPK_SQL),
+    ("ebnerd_rerank_metrics", lexical_jobs.ebnerd_rerank_metrics, ebnerd_sql.EBNERD_RERANK_METRICS_SQL),
 ]
 
 
