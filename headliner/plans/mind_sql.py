@@ -24,7 +24,7 @@ def _strip(x: str) -> str:
 # Decoded click log: valid rows only, as unified impressions.
 IMPRESSIONS_CTE = f"""
 beh_raw AS (
-  SELECT impression_id, user_id, source_split AS split, time AS raw_time,
+  SELECT impression_id, user_id, source_split AS split, time AS raw_time, impressions AS impressions_raw,
          CASE WHEN regexp_full_match(time, '{US_TIME}')
               THEN try_strptime(time, '%m/%d/%Y %I:%M:%S %p') END AS time,
          coalesce(regexp_extract_all(history, '{TOKEN}'), []::VARCHAR[]) AS history,
@@ -315,3 +315,19 @@ UNION ALL
 SELECT 'mind', 'impressions', n.fold, count(f.impression_id) FROM names n LEFT JOIN folds f USING (fold) GROUP BY n.fold
 UNION ALL
 SELECT 'mind', 'users', n.fold, count(DISTINCT l.user_id) FROM names n LEFT JOIN latest l USING (fold) GROUP BY n.fold"""
+
+STORE_PIPE_EXPORT_SQL = "WITH " + FOLDS_CTE + """
+SELECT impression_id, user_id, time, array_to_string(history, '|') AS history,
+       array_to_string(candidates, '|') AS candidates, array_to_string(labels, '|') AS labels, split, fold
+FROM folds"""
+
+STORE_PIPE_LOAD_SQL = "WITH " + FOLDS_CTE + """
+SELECT impression_id, user_id, time, history, candidates, labels, split, fold FROM folds"""
+
+MIND_BEHAVIORS_QUARANTINE_SQL = "WITH " + IMPRESSIONS_CTE + """
+SELECT impression_id, user_id, raw_time, impressions_raw AS raw_impressions, split,
+       CASE WHEN time IS NULL THEN 'unparseable time'
+            WHEN n_bad > 0 THEN 'non-integer label'
+            ELSE 'label out of range' END AS invalid_reason
+FROM beh_dec
+WHERE time IS NULL OR n_bad > 0 OR len(list_filter(labels, lambda x: x IS NULL)) > 0"""

@@ -218,3 +218,19 @@ SELECT n.metric,
        (max(CASE WHEN l.run_id = '{VECTOR_RUN}' THEN l.value END)
         - max(CASE WHEN l.run_id = '{LEXICAL_RUN}' THEN l.value END))::DOUBLE AS delta
 FROM names n LEFT JOIN long l USING (metric) GROUP BY n.metric""")
+
+RANKING_RUNS_LOAD_SQL = ("WITH " + ROWS_CTE
+                         + "\nSELECT run_id, impression_id, user_id, split, candidates, labels, ranked FROM rows")
+
+RANKING_RUNS_QUARANTINE_SQL = f"""
+SELECT run_id, impression_id, source_split AS split, candidates, labels,
+       CASE WHEN len(candidates) <> len(labels) THEN 'candidate and label lengths differ'
+            ELSE 'label not 0 or 1' END AS invalid_reason
+FROM ranking_runs
+WHERE run_id = '{LEXICAL_RUN}'
+  AND (len(candidates) <> len(labels) OR len(list_filter(labels, lambda x: x IS NULL OR x NOT IN (0, 1))) > 0)"""
+
+ATTACH_IMPRESSION_HISTORY_SQL = "WITH " + IMPRESSIONS_CTE + """,
+imp_hist AS (SELECT impression_id, split, any_value(history) AS history FROM imp GROUP BY ALL)
+SELECT r.run_id, r.impression_id, r.source_split AS split, coalesce(h.history, []::VARCHAR[]) AS history
+FROM ranking_runs r LEFT JOIN imp_hist h ON h.impression_id = r.impression_id AND h.split = r.source_split"""

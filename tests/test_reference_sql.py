@@ -58,6 +58,12 @@ CASES = [
     ("all_slices", evaluation_jobs.all_slices, run_sql.ALL_SLICES_SQL),
     ("sliced_ranking_metrics", evaluation_jobs.sliced_ranking_metrics, run_sql.SLICED_RANKING_METRICS_SQL),
     ("retriever_comparison", evaluation_jobs.retriever_comparison, run_sql.RETRIEVER_COMPARISON_SQL),
+    ("ranking_runs_load", evaluation_jobs.ranking_runs_load, run_sql.RANKING_RUNS_LOAD_SQL),
+    ("ranking_runs_quarantine", evaluation_jobs.ranking_runs_quarantine, run_sql.RANKING_RUNS_QUARANTINE_SQL),
+    ("attach_impression_history", evaluation_jobs.attach_impression_history, run_sql.ATTACH_IMPRESSION_HISTORY_SQL),
+    ("store_pipe_export", store_jobs.store_pipe_export, mind_sql.STORE_PIPE_EXPORT_SQL),
+    ("store_pipe_load", store_jobs.store_pipe_load, mind_sql.STORE_PIPE_LOAD_SQL),
+    ("mind_behaviors_quarantine", catalog_jobs.mind_behaviors_quarantine, mind_sql.MIND_BEHAVIORS_QUARANTINE_SQL),
     ("ebnerd_articles_scan", catalog_jobs.ebnerd_articles_scan, ebnerd_sql.EBNERD_ARTICLES_SCAN_SQL),
     ("normalize_entities", catalog_jobs.normalize_entities, ebnerd_sql.NORMALIZE_ENTITIES_SQL),
     ("click_labels", catalog_jobs.click_labels, ebnerd_sql.CLICK_LABELS_SQL),
