@@ -225,3 +225,20 @@ def test_head_tail_fallbacks(spark):
     assert {k[1]: v for k, v in got.items() if k[0] == "none"} == {"a": (0, "tail"), "b": (0, "tail"),
                                                                     "c": (0, "tail")}
     assert got[("cand", "c")] == (2, "head") and got[("cand", "b")] == (1, "tail")
+
+
+def test_ranking_run_quarantine(spark):
+    from headliner.sources.runs import ranking_runs_load, ranking_runs_quarantine
+    rows = spark.createDataFrame([
+        ("r", "1", "u", "dev", ["a", "b"], [1, 0], ["a"]),
+        ("r", "2", "u", "dev", ["a", "b"], [1], ["a"]),
+        ("r", "3", "u", "dev", ["a"], [2], None),
+        ("other", "4", "u", "dev", ["a"], [1], ["a"]),
+    ], "run_id string, impression_id string, user_id string, source_split string, candidates array<string>, "
+       "labels array<int>, ranked array<string>")
+    kept = ranking_runs_load(rows, "r").collect()
+    assert [r["impression_id"] for r in kept] == ["1"]
+    reasons = {r["impression_id"]: r["invalid_reason"] for r in ranking_runs_quarantine(rows, "r").collect()}
+    assert reasons == {"2": "candidate and label lengths differ", "3": "label not 0 or 1"}
+    with pytest.raises(ValueError, match="no rows"):
+        ranking_runs_load(rows, "missing")
