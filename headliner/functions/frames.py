@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table (a scalar result) to every row of ``df``.
 
-    Written as a broadcast equi-join on a constant key, so the plan is a
-    hash join against one row.
+    The row is computed once and its values become typed literals, so the
+    plan of ``df`` gains no join at all.  An empty table empties ``df``, as
+    an inner join would.
     """
-    return (df.withColumn("_attach", F.lit(0))
-            .join(F.broadcast(one_row.withColumn("_attach", F.lit(0))), "_attach")
-            .drop("_attach"))
+    row = one_row.first()
+    fields = one_row.schema.fields
+    if row is None:
+        return df.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])

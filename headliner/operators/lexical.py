@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headliner.functions.arrays import empty_strings, recent
+from headliner.functions.frames import attach_row
 from headliner.functions.text import lower_tokens
 
 K1 = 1.5
@@ -44,8 +45,7 @@ class LexicalIndex:
     def table(self) -> DataFrame:
         """Postings with their document frequency, floored IDF and corpus statistics."""
         c = self.corpus.select("n_docs", "avgdl")
-        return (self.postings.join(self.terms, "term")
-                .join(F.broadcast(c), how="inner")
+        return (attach_row(self.postings.join(self.terms, "term"), c)
                 .select("term", "article_id", "tf", "doc_len", "df", "idf", "n_docs", "avgdl"))
 
     def weights(self) -> DataFrame:
@@ -55,8 +55,7 @@ class LexicalIndex:
         norm = k1 * (F.lit(1.0) - b + b * F.col("doc_len") / F.col("avgdl"))
         w = F.col("idf") * tf * (k1 + F.lit(1.0)) / (tf + norm)
         c = self.corpus.select("avgdl")
-        return (self.postings.join(self.terms.select("term", "idf"), "term")
-                .join(F.broadcast(c), how="inner")
+        return (attach_row(self.postings.join(self.terms.select("term", "idf"), "term"), c)
                 .select("term", "article_id", w.alias("weight")))
 
     def has_negative_idf(self) -> bool:
