@@ -117,6 +117,7 @@ def test_recall_at_2(spark):
 
 
 def test_title_entities_json(spark):
+    # made-up entity texts, including deliberately malformed JSON
     df = spark.createDataFrame([('[{"SurfaceForms":["a","b"]},{"SurfaceForms":[]}]',), ("{bad",),
                                 ('{"SurfaceForms":["a"]}',), (None,), ("[]",), ('[{"Label":"x"}]',)], "t string")
     got = [r[0] for r in df.select(surface_forms(F.col("t"))).collect()]
@@ -124,6 +125,7 @@ def test_title_entities_json(spark):
 
 
 def test_us_time_parse(spark):
+    # made-up times, one in another format and one empty
     df = spark.createDataFrame([("11/9/2019 1:02:27 PM",), ("11/9/2019 12:00:00 AM",), ("2019-11-09 13:02:27",),
                                 ("",)], "t string")
     got = [r[0] for r in df.select(F.date_format(parse_us_time(F.col("t")), "yyyy-MM-dd HH:mm:ss")).collect()]
@@ -131,6 +133,7 @@ def test_us_time_parse(spark):
 
 
 def test_decode_impressions_tokens(spark):
+    # made-up impression texts, one with a deliberately malformed label
     df = spark.createDataFrame([("1", "train", "N1-1 a-b-0  N9"), ("2", "train", "N1-x N2-1")],
                                "impression_id string, source_split string, impressions string")
     got = {r["impression_id"]: r for r in mind.decode_impressions(df).collect()}
