@@ -136,3 +136,22 @@ def ebnerd_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def mind_behaviors_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-log rows that cannot be parsed, with their raw text and the reason."""
     return mind.mind_behaviors_quarantine(read_table(spark, data_dir, "mind_behaviors"))
+
+
+def mind_news_scan_tsv(spark: SparkSession, news_root: str) -> DataFrame:
+    """The mind news catalog read from headerless tab files under ``news_root/{train,dev}``."""
+    from headliner.sources.tables import read_mind_folders
+    raw = read_mind_folders(spark, news_root, "news")
+    if raw is None:
+        raise FileNotFoundError(f"no train or dev folder under {news_root}")
+    return mind.mind_news_scan(raw)
+
+
+def mind_behaviors_scan_tsv(spark: SparkSession, behaviors_root: str) -> DataFrame:
+    """Valid click-log rows read from headerless tab files under ``behaviors_root/{train,dev}``;
+    invalid rows go to a quarantine table with their reason."""
+    from headliner.sources.tables import read_mind_folders
+    raw = read_mind_folders(spark, behaviors_root, "behaviors")
+    if raw is None:
+        raise FileNotFoundError(f"no train or dev folder under {behaviors_root}")
+    return scan_with_quarantine(spark, raw, "impressions/mind")

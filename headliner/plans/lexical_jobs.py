@@ -46,9 +46,13 @@ def bm25_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top 200 catalog articles per validation impression."""
+    """Top 200 catalog articles per validation impression, written as a rankings table."""
+    from headliner.session import run_dir
     catalog = inputs.mind_catalog(spark, data_dir)
-    return lexical.bm25_topk(inputs.mind_validation(spark, data_dir), catalog, _mind_index(spark, data_dir), catalog)
+    ranked = lexical.bm25_topk(inputs.mind_validation(spark, data_dir), catalog, _mind_index(spark, data_dir), catalog)
+    path = run_dir(spark, "rankings/bm25_topk")
+    ranked.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bm25_rerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,22 @@ def read_mind_tsv(spark: SparkSession, path: str, kind: str, source_split: str)
           .option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
     return df.withColumn("source_split", F.lit(source_split))
+
+
+MIND_FOLDERS = ("train", "dev")
+
+
+def read_mind_folders(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
+    """Read ``<root>/train`` and ``<root>/dev`` headerless tab files of one kind, skipping a missing folder.
+
+    Returns None when neither folder exists.
+    """
+    from headliner.session import path_exists
+    parts = [read_mind_tsv(spark, f"{root.rstrip('/')}/{folder}", kind, folder)
+             for folder in MIND_FOLDERS if path_exists(spark, f"{root.rstrip('/')}/{folder}")]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
