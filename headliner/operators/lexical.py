@@ -2,8 +2,10 @@
 
 The index is three tables: postings ``(term, article_id, tf, doc_len)``,
 terms ``(term, df, idf)`` and a one-row corpus ``(n_docs, avgdl, mean_raw)``.
-Scoring is an equi-join of query terms to postings on ``term`` followed by a
-sum per (query, article); nothing is collected to the driver.
+Catalog top-K and all-pairs scores come from a blocked scorer that ships
+each posting once per query block using its term (:func:`block_scores`);
+candidate reranking joins each shown candidate to its term weights.  The
+driver only ever receives scalars and the K smallest article ids.
 
 Queries are keyed by their recent-click list (``qkey``, numbered ``qid``), so
 impressions that share a query (the same user in one folder, most often) are
