@@ -40,6 +40,6 @@ def ranked(df: DataFrame, keys: list[str], order: list, rank_col: str = "rank")
     spec = Window.partitionBy(*keys) if keys else Window
     before = spec.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    out = tagged.join(F.broadcast(blocks.select("_part", *keys, "_offset", "_first")), ["_part", *keys])
+    out = tagged.join(blocks.select("_part", *keys, "_offset", "_first"), ["_part", *keys])
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("bigint")).drop(
         "_id", "_part", "_local", "_offset", "_first")
