@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headliner.llm.tables import file_bytes, read_corpus, tokenizer_file
-from headliner.llm.word_cache import process_cache, tokenizer_cache
+from headliner.llm.word_cache import process_cache, text_encoder
 from headliner.operators.ordering import ranked
 from headliner.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
-CLASSES = 256  # a piece counts as the next multiple of sequence length / classes
+UNIT = 8  # pieces of 16 units or more count as the next multiple of a unit, shorter ones as they are
 GAP = 1e-4  # the program ends when this close to its bound
 
 
@@ -86,7 +86,7 @@ def _start(demand: dict[int, int], room: int) -> tuple[np.ndarray, np.ndarray]:
     return columns, used
 
 
-def cutting_patterns(demand: dict[int, int], room: int, rounds: int = 4) -> list[tuple[dict[int, int], int]]:
+def cutting_patterns(demand: dict[int, int], room: int, rounds: int = 1) -> list[tuple[dict[int, int], int]]:
     """Patterns and how often to use each, so that every piece has one place.
 
     ``demand`` maps a size of 1 to ``room`` to its number of pieces.  At most
@@ -143,18 +143,18 @@ def _places(plans: list[tuple[dict[int, int], int]]) -> dict[int, tuple[np.ndarr
 
 
 def pack_pieces(pieces: DataFrame, order: list[str], length_col: str = "length",
-                sequence_tokens: int = SEQUENCE_TOKENS, classes: int = CLASSES) -> DataFrame:
+                sequence_tokens: int = SEQUENCE_TOKENS, unit: int = UNIT) -> DataFrame:
     """Give each piece (1 to ``sequence_tokens`` tokens) a sequence_id and an offset there.
 
     ``order`` names the columns that rank pieces of a class.  Offsets in a
     sequence leave no gap, and an empty table gives an empty one.
     """
-    unit = -(-sequence_tokens // classes)
-    room = sequence_tokens // unit
-    size = F.least(F.ceil(F.col(length_col) / unit), F.lit(room)).cast("int")
+    length = F.col(length_col)
+    size = F.when(length < 16 * unit, length).otherwise(
+        F.least(F.ceil(length / unit) * unit, F.lit(sequence_tokens))).cast("int")
     placed = ranked(pieces.withColumn("_size", size), ["_size"], order, "_rank")
     demand = {r["_size"]: r["n"] for r in placed.groupBy("_size").agg(F.count("*").alias("n")).collect()}
-    places = _places(cutting_patterns(demand, room))  # a few runs for each class
+    places = _places(cutting_patterns(demand, sequence_tokens))  # a few runs for each class
 
     @F.pandas_udf("long")
     def sequence(sizes: pd.Series, ranks: pd.Series) -> pd.Series:
@@ -192,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_col
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = process_cache(tokenizer_cache, vocabulary.value)
+        cache = process_cache(text_encoder, vocabulary.value)
         for batch in batches:
             found = []
             for doc_id, ids in zip(batch.column("id").to_pylist(), cache.ids(batch.column("text").to_pylist())):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headliner.llm.tables import file_bytes, read_corpus, tokenizer_file
-from headliner.llm.word_cache import process_cache, tokenizer_cache
+from headliner.llm.word_cache import process_cache, text_encoder
 from headliner.session import run_dir
 
 PART_FIELDS = "part int, n_docs long, n_tokens long"
@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = process_cache(tokenizer_cache, vocabulary.value)
+        cache = process_cache(text_encoder, vocabulary.value)
         part, end = TaskContext.get().partitionId(), np.array([end_id], width).tobytes()
         ids, lengths = [], []
 

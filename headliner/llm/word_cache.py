@@ -8,12 +8,18 @@ Only words that were not seen lately reach the encoder.
 
 from __future__ import annotations
 
+import json
+import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import regex
+import tiktoken
 
-# The split pattern of the byte-level vocabularies, with white space as Unicode defines it.
+# The split pattern of the byte-level vocabularies.
+TEXT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for the regex module, whose \s differs from Unicode's white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
@@ -99,11 +105,8 @@ class WordCache:
         return [b"".join(x) for x in out]
 
 
-def tokenizer_cache(vocabulary: bytes) -> WordCache:
-    """A cache over a ``tokenizers`` file whose special strings count as ordinary text."""
-    from array import array
-    import os
-
+def _library_cache(vocabulary: bytes) -> WordCache:
+    """A cache over the ``tokenizers`` library, in which special strings count as ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -118,11 +121,48 @@ def tokenizer_cache(vocabulary: bytes) -> WordCache:
     return WordCache(encode)
 
 
-_CACHES: dict[tuple[str, int], WordCache] = {}
+class RankEncoder:
+    """Ids of texts by ``tiktoken``, for a vocabulary whose ids are its merge ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.encoding = tiktoken.Encoding("own", pat_str=TEXT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text; an empty text has none."""
+        return [array("I", self.encoding.encode_ordinary(text)).tobytes() for text in texts]
+
+
+def _byte_of_symbol() -> dict[str, int]:
+    """The symbols that stand for bytes in a vocabulary file: visible Latin-1 characters for themselves, then others."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def text_encoder(vocabulary: bytes) -> WordCache | RankEncoder:
+    """An encoder that gives the ids of the ``tokenizers`` library for a byte-level vocabulary file.
+
+    Where the file numbers its tokens in merge order, as is usual, ``tiktoken``
+    finds the same ids several times faster.
+    """
+    described = json.loads(vocabulary)
+    model, before = described["model"], described["pre_tokenizer"] or {}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    special = {t["content"] for t in described["added_tokens"]}
+    plain = (described["normalizer"] is None and before.get("type") == "ByteLevel"
+             and not before.get("add_prefix_space") and not model.get("ignore_merges"))
+    ids = [model["vocab"][a + b] for a, b in merges]
+    if not plain or ids != sorted(ids):
+        return _library_cache(vocabulary)
+    of = _byte_of_symbol()
+    return RankEncoder({bytes(of[c] for c in t): i for t, i in model["vocab"].items() if t not in special})
+
+
+_CACHES: dict[tuple[str, int], WordCache | RankEncoder] = {}
 
 
-def process_cache(kind: Callable[[bytes], WordCache], vocabulary: bytes) -> WordCache:
-    """One cache per Python worker and vocabulary, kept from task to task."""
+def process_cache(kind: Callable[[bytes], WordCache | RankEncoder], vocabulary: bytes) -> WordCache | RankEncoder:
+    """One encoder per Python worker and vocabulary, kept from task to task."""
     key = (kind.__name__, hash(vocabulary))
     if key not in _CACHES:
         _CACHES.clear()
