@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headliner.llm.tables import read_corpus, small_side
+from headliner.llm.tables import read_corpus, small_side, written
 from headliner.session import checkpoint_dir
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -107,3 +107,19 @@ def remove_lines(text: Column, hashes: Column) -> Column:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     return line_rules(read_corpus(spark, data_dir, "documents")).drop("frequent_lines")
+
+
+def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        host_col: str = "source") -> DataFrame:
+    """The documents that ``line_rules`` keeps, without the lines it removes; all columns stay.
+
+    Rows that share an id stay or go together.
+    """
+    verdict = written(line_rules(docs, id_col, text_col, host_col).select(
+        F.col("doc_id").alias("_id"), "kept", "frequent_lines"))
+    rejected = verdict.where(~F.col("kept")).select("_id").distinct()
+    removed = verdict.where(F.col("frequent_lines").isNotNull()).groupBy("_id").agg(
+        F.flatten(F.collect_list("frequent_lines")).alias("_lines"))
+    good = docs.join(small_side(rejected), docs[id_col] == F.col("_id"), "left_anti")
+    return good.join(small_side(removed), good[id_col] == F.col("_id"), "left").withColumn(
+        text_col, remove_lines(F.col(text_col), F.col("_lines"))).select(*docs.columns)

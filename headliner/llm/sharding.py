@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headliner.llm.tables import read_corpus
+from headliner.llm.tables import read_corpus, written
 from headliner.operators.ordering import ranked
 from headliner.session import checkpoint_dir
 
@@ -30,8 +30,8 @@ def propagate(links: DataFrame, capacity: float, n_shards: int, rounds: int = RO
 
     ``links`` holds (row, group); groups of one row are allowed but pull nobody.
     """
-    labels = links.select("row").distinct().withColumn(
-        "shard", F.pmod(F.xxhash64("row"), F.lit(n_shards)).cast("int")).checkpoint()
+    labels = written(links.select("row").distinct().withColumn(
+        "shard", F.pmod(F.xxhash64("row"), F.lit(n_shards)).cast("int")))
     for _ in range(rounds):
         loads = {r["shard"]: r["count"] for r in labels.groupBy("shard").count().collect()}
         room = F.array(*[F.lit(max(0.0, capacity - loads.get(s, 0))) for s in range(n_shards)])
@@ -49,12 +49,11 @@ def propagate(links: DataFrame, capacity: float, n_shards: int, rounds: int = RO
         quotas = movers.groupBy("to", "cell").agg(F.count("*").alias("asked")).select(
             "to", "cell", ((room[F.col("to")] - F.coalesce(F.sum("asked").over(before), F.lit(0))) / F.col("asked"))
             .alias("admitted"))
-        moved = movers.join(quotas.where("admitted > 0"), ["to", "cell"]).where(
-            _share("row", "to") < F.col("admitted")).select("row", "to").checkpoint()
+        moved = written(movers.join(quotas.where("admitted > 0"), ["to", "cell"]).where(
+            _share("row", "to") < F.col("admitted")).select("row", "to"))
         if moved.isEmpty():
             break
-        labels = labels.join(moved, "row", "left").select(
-            "row", F.coalesce("to", "shard").alias("shard")).checkpoint()
+        labels = written(labels.join(moved, "row", "left").select("row", F.coalesce("to", "shard").alias("shard")))
     return labels
 
 

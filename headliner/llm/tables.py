@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headliner.session import run_dir
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` through Spark, so that any store Spark knows will do."""
@@ -30,3 +32,14 @@ def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     A larger table is joined by shuffling, which needs no bound.
     """
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a step's rows to the shared work folder and read them back.
+
+    In loops this serves better than a checkpoint, which carries the
+    constraints of all earlier steps along until planning takes minutes.
+    """
+    path = run_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
