@@ -48,6 +48,21 @@ def _priciest_pattern(sizes: np.ndarray, prices: np.ndarray, room: int) -> np.nd
     return counts[sizes]
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination; a few hundred rows need no threaded library, which may stall beside a busy JVM."""
+    n = len(matrix)
+    both = np.hstack([matrix.astype(float), np.eye(n)])
+    for i in range(n):
+        pivot = i + int(np.abs(both[i:, i]).argmax())
+        both[[i, pivot]] = both[[pivot, i]]
+        both[i] /= both[i, i]
+        factors = both[:, i].copy()
+        factors[i] = 0
+        rows = np.flatnonzero(factors)
+        both[rows] -= factors[rows, None] * both[i]
+    return both[:, n:]
+
+
 def _largest_first(left: dict[int, int], room: int) -> list[tuple[dict[int, int], int]]:
     """Fill sequences with the largest pieces that fit; each pattern uses up at least one size of ``left``."""
     plans = []
@@ -99,7 +114,7 @@ def cutting_patterns(demand: dict[int, int], room: int, rounds: int = 1) -> list
         return []
     sizes, need = np.array(list(left)), np.array(list(left.values()), float)
     columns, used = _start(left, room)
-    inverse = np.linalg.inv(columns)
+    inverse = _inverse(columns)
     for step in range(1, rounds * len(sizes) + 1):
         prices = inverse.sum(axis=0)
         pattern = _priciest_pattern(sizes, np.maximum(prices, 0), room)
@@ -116,7 +131,7 @@ def cutting_patterns(demand: dict[int, int], room: int, rounds: int = 1) -> list
             inverse = inverse - np.outer(change, row)
             inverse[out] = row
         else:  # afresh, before rounding errors build up
-            inverse = np.linalg.inv(columns)
+            inverse = _inverse(columns)
             used = np.maximum(inverse @ need, 0)
     plans = []
     for pattern, times in zip(columns.T.astype(int), np.floor(used + 1e-9).astype(int)):
