@@ -26,7 +26,7 @@ from headliner.operators.ordering import ranked
 from headliner.session import checkpoint_dir
 
 SLOT_BITS = 18  # counters that find n-grams shared by very many documents
-EXTRA = 0.03  # further n-grams, as a share of the set, that a pair must have in common among its first
+EXTRA = 0.06  # further n-grams, as a share of the set, that a pair must have in common among its first
 BITMAP_WORDS = 32  # 64-bit words in a node's bitmap
 LEAF_DOCUMENTS = 768
 FAN = 8  # nodes under one node
@@ -50,17 +50,16 @@ def _slots(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _crowded_slots(n: int):
-    """Per task, counters that stand far above the others: they hold n-grams of very many documents."""
+def _slot_counts(n: int):
+    """Per task, how many n-grams fall to each counter."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for text in batch.column("text"):
                 np.add.at(total, _slots(ngram_set(text.as_py(), n)), 1)
-        mean = total.mean()
-        found = np.flatnonzero(total > mean + 5 * math.sqrt(mean) + 5)
-        yield pa.RecordBatch.from_pydict({"slot": pa.array(found), "n": pa.array((total[found] - mean).astype(np.int64))})
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(found), "n": pa.array(total[found])})
 
     return count
 
@@ -87,6 +86,32 @@ def _first_grams(n: int, percent: int, crowded):
     return first
 
 
+def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each document's keys that others have, from one range of rows sorted by key.
+
+    The range's first and last key may go on in the next range, so they count as
+    shared.  So a very common key can be spread over many tasks.
+    """
+
+    def counted(ids: np.ndarray) -> pa.RecordBatch:
+        found, n = np.unique(ids, return_counts=True)
+        return pa.RecordBatch.from_pydict({"id": pa.array(found, pa.int64()), "n": pa.array(n, pa.int64())})
+
+    held_id, held_key, like_last = None, None, True  # the last row so far, and whether it is known to be shared
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+        if held_id is not None:
+            ids, keys = np.append(held_id, ids), np.append(held_key, keys)
+        same = keys[1:] == keys[:-1]
+        shared = np.append(like_last, same) | np.append(same, False)
+        yield counted(ids[:-1][shared[:-1]])
+        held_id, held_key, like_last = ids[-1], keys[-1], bool(shared[-1])
+    if held_id is not None:
+        yield counted(np.array([held_id]))
+
+
 def _sets(n: int):
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,6 +173,28 @@ def _compare(percent: int):
     return links
 
 
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """Groups outside of which no document has a link: (id, family, near), with ``near`` alike for similar ones.
+
+    Most of a linked document's n-grams must occur in other documents too.  In
+    the order from rare to common, two linked documents share one of their
+    first n-grams, so families join those that do.
+    """
+    grams = sets.select("id", F.explode("grams").alias("gram"))
+    known = grams.groupBy("gram").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where(
+        "low < high").select("gram", "low", "n")
+    shared = grams.join(known, "gram")
+    counted = shared.groupBy("id").agg(F.count("*").alias("common"), F.array_sort(
+        F.collect_list(F.struct("n", "gram", "low"))).alias("by_n")).join(sets.select("id", "size"), "id")
+    least = F.ceil(F.col("size") * percent / 100)
+    linked = counted.where(F.col("common") >= least).select(
+        "id", F.slice("by_n", 1, (F.col("common") - least + 1).cast("int")).alias("first"))
+    edges = linked.select("id", F.array_distinct(F.transform("first", lambda x: x["low"])).alias("lows")).checkpoint()
+    families = connected_components(edges.select(F.col("id").alias("a"), F.explode("lows").alias("b")))
+    return edges.join(families, edges["id"] == families["node"]).select(
+        "id", F.col("component").alias("family"), F.array_min("lows").alias("near"))
+
+
 def _may_overlap(percent: int) -> Column:
     """Whether two nodes, x and y, may hold a linked pair, by their sizes and the bits they share."""
     t = percent / 100
@@ -197,32 +244,31 @@ def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     checkpoint_dir(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     crowded = np.zeros(1 << SLOT_BITS, np.float32)
-    for r in rows.select("text").mapInArrow(_crowded_slots(n), "slot long, n long").groupBy("slot").agg(
+    for r in rows.select("text").mapInArrow(_slot_counts(n), "slot long, n long").groupBy("slot").agg(
             F.sum("n").alias("n")).collect():
         crowded[r["slot"]] = r["n"]
+    usual = crowded.mean() + 5 * math.sqrt(crowded.mean()) + 5  # more comes from n-grams of very many documents
+    crowded[crowded < usual] = 0
     first = rows.mapInArrow(_first_grams(n, percent, spark.sparkContext.broadcast(crowded)),
                             "id long, size long, mark_a long, mark_b long, keys array<long>").checkpoint()
     marks = ["size", "mark_a", "mark_b"]
     sets = first.where("size > 0").groupBy(*marks).agg(F.min("id").alias("set_id"))
 
-    # sets that share enough of their first n-grams with others
-    own = first.join(sets.withColumnRenamed("set_id", "id"), ["id", *marks]).dropDuplicates(["id", *marks])
-    keys = own.select("id", "size", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
-    shared = keys.join(hubs, "key").groupBy("id", "size", "hub").agg(F.count("*").alias("n")).checkpoint()
+    # documents that share enough of their first n-grams with others
+    copies = first.where("size > 0").select("id", *marks).join(sets, marks).where("id <> set_id").select("id").distinct()
+    own = first.join(small_side(copies.checkpoint()), "id", "left_anti")
+    keys = own.select("id", F.explode("keys").alias("key"))
     needed = F.greatest(F.lit(1), F.floor(EXTRA * percent / 100 * F.col("size")))
-    company = shared.groupBy("id", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= needed).select("id").checkpoint()
-    families = connected_components(shared.join(company, "id").select(F.col("id").alias("a"), F.col("hub").alias("b")))
-    members = families.join(company.withColumnRenamed("id", "node"), "node").select(
-        F.col("node").alias("id"), F.col("component").alias("family")).checkpoint()
-
-    # leaves of each family's tree, similar documents side by side
-    near = shared.groupBy("id").agg(F.max(F.struct("n", "hub")).alias("near"))
-    placed = ranked(members.join(near, "id").select("id", "family", "near.hub"), ["family"], ["hub", "id"], "place")
+    company = (keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+               .mapInArrow(_shared_keys, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+               .join(first.select("id", "size"), "id").where(F.col("n") >= needed).select("id").distinct().checkpoint())
+    texts = rows.join(small_side(company), "id").mapInArrow(
+        _sets(n), "id long, size long, slack long, bitmap array<long>, grams array<long>").checkpoint()
+
+    families = _families(texts, percent)
+    placed = ranked(families, ["family"], ["near", "id"], "place")
     placed = placed.select("id", "family", F.floor((F.col("place") - 1) / LEAF_DOCUMENTS).alias("leaf"))
-    texts = rows.join(small_side(members.select("id")), "id").mapInArrow(
-        _sets(n), "id long, size long, slack long, bitmap array<long>, grams array<long>")
-    leaves = texts.join(placed, "id").checkpoint()
+    leaves = texts.join(small_side(placed.checkpoint()), "id").checkpoint()
     summary = leaves.groupBy("family", "leaf").agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("slack").alias("slack"),
         *[F.bit_or(F.col("bitmap")[i]).alias(f"w{i}") for i in range(BITMAP_WORDS)]).select(
