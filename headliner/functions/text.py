@@ -29,9 +29,14 @@ def split_whitespace(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
 
 
+def lower_each(col: Column) -> Column:
+    """Lower-case each character by itself; a final capital sigma would else take another form."""
+    return F.lower(F.translate(col, "\u03a3", "\u03c3"))
+
+
 def lower_tokens(col: Column) -> Column:
     """Lower-case (per character) and split on white space; null gives []."""
-    return F.coalesce(split_whitespace(F.lower(col)), F.array().cast("array<string>"))
+    return F.coalesce(split_whitespace(lower_each(col)), F.array().cast("array<string>"))
 
 
 def search_text(title: Column, abstract: Column) -> Column:

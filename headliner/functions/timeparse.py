@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The click log's time text: month/day/year hour:minute:second AM|PM, with
 # one- or two-digit month, day and hour.
-US_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+US_TIME_PATTERN = r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)\z"
 
 
 def parse_us_time(text: Column) -> Column:
@@ -19,7 +19,7 @@ def parse_us_time(text: Column) -> Column:
     hour12 = part(4)
     hour = hour12 % 12 + F.when(F.regexp_extract(text, US_TIME_PATTERN, 7) == "PM", 12).otherwise(0)
     ts = F.try_make_timestamp(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)"), F.lit("UTC"))
-    valid = F.coalesce(matched, F.lit(False)) & (hour12 >= 1) & (hour12 <= 12)
+    valid = F.coalesce(matched, F.lit(False)) & (hour12 >= 1) & (hour12 <= 12) & (part(6) <= 59)
     return F.when(valid, ts)
 
 

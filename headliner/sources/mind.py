@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from headliner.functions.arrays import empty_strings
 from headliner.functions.entities import surface_forms
-from headliner.functions.text import TOKEN_PATTERN, search_text, split_whitespace
+from headliner.functions.text import lower_each, TOKEN_PATTERN, search_text, split_whitespace
 from headliner.functions.timeparse import parse_us_time
 
 ARTICLE_COLUMNS = ["article_id", "title", "abstract", "body", "category", "subcategory", "entities", "dataset"]
@@ -62,7 +62,7 @@ def article_text(articles: DataFrame) -> DataFrame:
 
 def article_tokens(texts: DataFrame) -> DataFrame:
     """One row per article and 0-based token position of its lower-cased text."""
-    return (texts.select("article_id", F.posexplode(split_whitespace(F.lower("text"))).alias("pos", "token"))
+    return (texts.select("article_id", F.posexplode(split_whitespace(lower_each(F.col("text")))).alias("pos", "token"))
             .select("article_id", F.col("pos").cast("int").alias("pos"), "token"))
 
 
