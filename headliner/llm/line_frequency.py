@@ -68,8 +68,8 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Judge every whole text by itself and by the lines it shares with its host's other documents.
 
     Copies of a document, exact or nearly so, count as one document when a
-    line's frequency is taken: documents are told apart by their smallest
-    3-word window, which small edits rarely change.  So copies are not taken
+    line's frequency is taken: documents are told apart by the three smallest
+    hashes of their 3-word windows, which small edits rarely change.  So copies are not taken
     for templates.  A null text has no words and fails; a null host is a host of
     its own; repeated rows are judged each; other columns are ignored.
 
@@ -82,7 +82,8 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     judged = text_rules(rows)
     lines = F.transform("_lines", lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("chars")))
     judged = (judged.withColumn("lines", lines)
-              .withColumn("content", F.coalesce(F.array_min("windows"), F.xxhash64("text")))
+              .withColumn("content", F.when(F.size("windows") > 0, F.xxhash64(F.slice(F.sort_array("windows"), 1, 3)))
+                          .otherwise(F.xxhash64("text")))
               .drop("text", "_lines", "windows").checkpoint().withColumn("row", F.monotonically_increasing_id()))
     each = judged.select("row", "host", "content", F.inline("lines"))
     frequent = (each.groupBy("host", "line").agg(F.count_distinct("content").alias("n"))
