@@ -72,9 +72,10 @@ def ebnerd_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal_split(ebnerd_impressions(spark, data_dir), TEST_DAYS, VAL_DAYS)
 
 
-def ebnerd_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ebnerd_validation(spark: SparkSession, data_dir: str, distinct: bool = True) -> DataFrame:
+    """Impressions of fold val; one per impression_id unless ``distinct`` is False."""
     val = ebnerd_folds(spark, data_dir).where(F.col("fold") == "val")
-    return one_per_impression(val, ("impression_id",))
+    return one_per_impression(val, ("impression_id",)) if distinct else val
 
 
 def checked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

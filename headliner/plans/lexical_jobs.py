@@ -108,11 +108,20 @@ def mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) ->
     return recall_report(spark, queried, ranked, write)
 
 
-def recall_report(spark: SparkSession, keyed_rows: DataFrame, ranked: DataFrame, write: bool) -> DataFrame:
+def ebnerd_mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """Mean recall at 50/100/200 of the ebnerd top-K over validation impressions with a click and a query."""
+    catalog = inputs.ebnerd_catalog(spark, data_dir)
+    queried, ids = lexical.keyed_queries(inputs.ebnerd_validation(spark, data_dir, distinct=False), lexical.QUERY_CLICKS)
+    ranked = lexical.topk_by_query(lexical.query_terms(ids, catalog), _ebnerd_index(spark, data_dir), catalog, lexical.TOP_K)
+    return recall_report(spark, queried, ranked, write, "recall/ebnerd-bm25")
+
+
+def recall_report(spark: SparkSession, keyed_rows: DataFrame, ranked: DataFrame, write: bool,
+                  name: str = "recall/bm25") -> DataFrame:
     """Mean recall of keyed rows whose query has a list (non-empty query), optionally written."""
     result = mean_recall(keyed_rows.join(ranked, "qid", "inner"), ranked_col="ranked")
     if write:
-        result = write_report(spark, result, "recall/bm25")
+        result = write_report(spark, result, name)
     return result
 
 

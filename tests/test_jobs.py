@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck, rows_of_spark
 from headliner.operators.submission import candidate_ranks_expr, submission_line
-from headliner.plans import catalog_jobs, lexical_jobs, mind_sql, semantic_jobs, store_jobs
+from headliner.plans import catalog_jobs, inputs, lexical_jobs, mind_sql, semantic_jobs, store_jobs
 
 
 def _same(a, b):
@@ -41,6 +41,19 @@ def test_recall_does_not_fall_as_k_grows(spark, odd):
     assert rows[50] <= rows[100] <= rows[200]
 
 
+def test_ebnerd_recall_equals_the_single_lists(spark, odd):
+    """The report against a plain count over the top-K lists and the labelled candidates."""
+    lists = {r.impression_id: list(r.ranked) for r in lexical_jobs.ebnerd_bm25_topk(spark, odd).collect() if r.ranked}
+    rows = [r for r in inputs.ebnerd_validation(spark, odd, distinct=False).collect()
+            if r.impression_id in lists and 1 in (r.labels or [])]
+    got = {r["k"]: (r["recall"], r["n"]) for r in lexical_jobs.ebnerd_mean_recall_bm25(spark, odd).collect()}
+    for k in (50, 100, 200):
+        shares = [len({c for c, x in zip(r.candidates, r.labels) if x == 1} & set(lists[r.impression_id][:k]))
+                  / r.labels.count(1) for r in rows]
+        assert got[k][1] == len(rows) > 0
+        assert abs(got[k][0] - sum(shares) / len(shares)) < 1e-9
+
+
 def test_ebnerd_submission_matches_rerank(spark, odd):
     lines = store_jobs.ebnerd_rerank_submission(spark, odd)
     rr = lexical_jobs.ebnerd_bm25_rerank(spark, odd)
