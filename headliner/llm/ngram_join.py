@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headliner.llm.components import connected_components
-from headliner.llm.tables import read_corpus, small_side, written
+from headliner.llm.tables import read_corpus, small_batches, small_side, written
 from headliner.operators.ordering import ranked
 from headliner.session import checkpoint_dir
 
@@ -68,7 +68,7 @@ def _first_grams(n: int, percent: int, crowded):
     """Per document: set size, a fingerprint of the set, and its first n-grams, uncrowded ones before others."""
 
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, marks_a, marks_b, keys = [], [], [], []
             for text in batch.column("text"):
                 grams = ngram_set(text.as_py(), n)
@@ -114,7 +114,7 @@ def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(n: int):
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [ngram_set(t.as_py(), n) for t in batch.column("text")]
             maps = []
             for grams in found:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headliner.llm.tables import file_bytes, read_corpus, tokenizer_file
+from headliner.llm.tables import file_bytes, read_corpus, small_batches, tokenizer_file
 from headliner.llm.word_cache import process_cache, text_encoder
 from headliner.operators.ordering import ranked
 from headliner.session import checkpoint_dir
@@ -208,7 +208,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_col
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = process_cache(text_encoder, vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for doc_id, ids in zip(batch.column("id").to_pylist(), cache.ids(batch.column("text").to_pylist())):
                 ids += end

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def file_bytes(path: str) -> bytes:
         return f.read()
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that what a task makes of one batch stays small.
+
+    A Python worker keeps most of the memory that it once needed, for as long as its executor lives.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Mark a written table of short rows for broadcasting, if a count shows that it is small.
 
