@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck, rows_of_spark
+from headliner.operators.encoders import refresh_embeddings, text_fingerprint
 from headliner.operators.submission import candidate_ranks_expr, submission_line
 from headliner.plans import catalog_jobs, inputs, lexical_jobs, mind_sql, semantic_jobs, store_jobs
 
@@ -104,6 +105,21 @@ def test_embedding_refresh_reuses_current_vectors(spark, odd):
     assert norms.where((F.abs(F.col("n2") - 1) > 1e-5) & (F.col("n2") > 0)).count() == 0
 
 
+def test_embedding_refresh_encodes_unusable_and_outdated_vectors(spark):
+    texts = spark.createDataFrame([(i, f"text of {i}") for i in ("null", "short", "zero", "hole", "supplied", "changed")],
+                                  "article_id string, text string")
+    good = [0.5] * 32
+    stored = spark.createDataFrame(
+        [("null", None, None), ("short", [0.5] * 16, None), ("zero", [0.0] * 32, None), ("hole", [None] + good[1:], None),
+         ("supplied", good, None), ("changed", good, None), ("changed", good, "an earlier text")],
+        "article_id string, embedding array<float>, old string")
+    stored = stored.select("article_id", "embedding", F.lit("token-hash-32").alias("model"),
+                           F.when(F.col("old").isNotNull(), text_fingerprint("old")).alias("text_hash"))
+    found = {r["article_id"]: r for r in refresh_embeddings(texts, stored, "token-hash-32").collect()}
+    assert {i for i, r in found.items() if r["source"] == "reused"} == {"supplied"}
+    assert len(found) == 6 and all(len(r["embedding"]) == 32 for r in found.values())
+
+
 @pytest.mark.parametrize("job", [catalog_jobs.leakage_check, catalog_jobs.ebnerd_leakage_check])
 def test_folds_are_ordered(spark, odd, job):
     assert all(r["ordered"] for r in job(spark, odd).collect())
