@@ -18,6 +18,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of a document's words in 3-word windows that recur
 MAX_DOCUMENTS = 200  # different documents of a host that may share a line
+END_CHARS = 12  # an edited line still begins or ends with as many characters of the original
 MIN_LEFT = 0.3  # share of a document's characters that must remain
 
 
@@ -26,6 +27,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(F.trim(line)), r"\d", "0"), r"\s+", " "))
 
 
+def _end_hash(end: Column) -> Column:
+    """Hash of a line's first or last characters without regard to case and digits."""
+    return F.xxhash64(F.translate(F.lower(end), "123456789", "000000000"))
+
+
 def _repeated_words() -> Column:
     """Words inside 3-word windows that occur twice or more, from the column ``windows`` of their hashes.
 
@@ -63,14 +69,48 @@ def text_rules(docs: DataFrame) -> DataFrame:
             .withColumn("n_repeat_words", covered).drop("bits", "packed", "recurring"))
 
 
+def _shared_lines(each: DataFrame) -> DataFrame:
+    """Lines in more than one different text of a host: (host, line, head, tail, n)."""
+    return each.groupBy("host", "line").agg(F.count_distinct("content").alias("n"), F.min("head").alias("head"),
+                                            F.min("tail").alias("tail")).where("n > 1")
+
+
+def _near_copies(each: DataFrame, common: DataFrame) -> DataFrame:
+    """Rows whose whole text is made of their host's common lines and of edited forms of these.
+
+    A page made from a template has lines of its own beside the common ones.
+    In a near copy, what is left beside them is mostly common lines with a few
+    changed words, which still begin or end alike.
+    """
+    known = lambda c: small_side(common.select("host", c, F.lit(True).alias(f"known_{c}")).distinct().checkpoint())
+    marked = each
+    for c in ("line", "head", "tail"):
+        marked = marked.join(known(c), ["host", c], "left")
+    edited = F.col("known_head").isNotNull() | F.col("known_tail").isNotNull()
+    chars = lambda which: F.sum(F.when(which, F.col("chars")).otherwise(0))
+    common_line = F.col("known_line").isNotNull()
+    return marked.groupBy("row").agg(
+        chars(common_line).alias("common"), chars(~common_line & edited).alias("edited"),
+        chars(~common_line & ~edited).alias("own")).where("common > 0 AND edited > 0 AND edited >= own").select("row")
+
+
+def _frequent_lines(each: DataFrame, max_documents: int) -> DataFrame:
+    """Lines that too many different documents of a host share, near copies not counted: (host, line)."""
+    # near copies differ in which lines are edited, so lines at half the limit tell them apart too
+    common = _shared_lines(each).where(F.col("n") > max_documents / 2).checkpoint()
+    copies = _near_copies(each, common).checkpoint()
+    different = each.join(small_side(copies), "row", "left_anti")
+    return _shared_lines(different).where(F.col("n") > max_documents).select("host", "line").checkpoint()
+
+
 def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
     """Judge every whole text by itself and by the lines it shares with its host's other documents.
 
-    Copies of a document, exact or nearly so, count as one document when a
-    line's frequency is taken: documents are told apart by the three smallest
-    hashes of their 3-word windows, which small edits rarely change.  So copies are not taken
-    for templates.  A null text has no words and fails; a null host is a host of
+    A line is removed if more than ``max_documents`` different texts of its host
+    hold it.  Equal texts count once, and
+    near copies are left out of the count, so copies are not taken for
+    templates.  A null text has no words and fails; a null host is a host of
     its own; repeated rows are judged each; other columns are ignored.
 
     Returns doc_id, the counts, base_failed, kept, and frequent_lines, the
@@ -80,14 +120,13 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     judged = text_rules(rows)
-    lines = F.transform("_lines", lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("chars")))
-    judged = (judged.withColumn("lines", lines)
-              .withColumn("content", F.when(F.size("windows") > 0, F.xxhash64(F.slice(F.sort_array("windows"), 1, 3)))
-                          .otherwise(F.xxhash64("text")))
+    lines = F.transform("_lines", lambda x: F.struct(
+        _line_hash(x).alias("line"), F.length(x).alias("chars"), _end_hash(F.substring(F.trim(x), 1, END_CHARS)).alias("head"),
+        _end_hash(F.substring(F.trim(x), -END_CHARS, END_CHARS)).alias("tail")))
+    judged = (judged.withColumn("lines", lines).withColumn("content", F.xxhash64("text"))
               .drop("text", "_lines", "windows").checkpoint().withColumn("row", F.monotonically_increasing_id()))
     each = judged.select("row", "host", "content", F.inline("lines"))
-    frequent = (each.groupBy("host", "line").agg(F.count_distinct("content").alias("n"))
-                .where(F.col("n") > max_documents).select("host", "line").checkpoint())
+    frequent = _frequent_lines(each, max_documents)
     removed = each.join(small_side(frequent), ["host", "line"]).groupBy("row").agg(
         F.sum("chars").alias("removed"), F.collect_set("line").alias("frequent_lines"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (

@@ -85,6 +85,22 @@ def test_template_lines_go_and_depleted_documents_with_them(spark):
     assert text == rows[5][1].split("\n")[1]
 
 
+def test_pages_of_a_template_go_and_near_copies_stay(spark):
+    """Made-up hosts: pages with one line of their own in twenty, and copies of one text with five words changed."""
+    rng = random.Random(6)
+    menu, article = ([_prose(rng, "etaoinshr", 25 if i else 26) for i in range(n)] for n in (19, 40))
+    page = lambda lines: "\n".join(" ".join(words) for words in lines)
+    rows = [(i, page([*menu, _prose(rng, "etaoinshr", 25)]), None, "template", 1, "x") for i in range(150)]
+    for i in range(300):
+        words = [(a, b) for a, line in enumerate(article) for b in range(len(line))]
+        changed = dict.fromkeys(rng.sample(words, 5), "new")
+        copy = [[changed.get((a, b), w) + str(i) * ((a, b) in changed) for b, w in enumerate(x)] for a, x in enumerate(article)]
+        rows.append((1000 + i, page(copy), None, "copies", 1, "x"))
+    got = line_frequency.line_rules(spark.createDataFrame(rows, SCHEMA), max_documents=10).collect()
+    assert Counter((r.doc_id >= 1000, r.kept, r.frequent_lines is None) for r in got) == {
+        (False, False, False): 150, (True, True, True): 300}
+
+
 def test_languages_are_told_apart(spark, docs, rows):
     model = language_id.train(docs)
     assert model.languages == ["aa", "bb"]
