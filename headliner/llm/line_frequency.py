@@ -17,7 +17,9 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50  # of a document's words in 3-word windows that recur
-MAX_DOCUMENTS = 200  # different documents of a host that may share a line
+MAX_DOCUMENTS = 10  # different documents of a host that may share a line, whatever the host's size
+MAX_SHARE = 0.05  # share of a host's different documents that may share a line
+MISSED_COPIES = 0.01  # share of a host's texts that may be near copies not recognised as such
 END_CHARS = 12  # an edited line still begins or ends with as many characters of the original
 MIN_LEFT = 0.3  # share of a document's characters that must remain
 
@@ -94,21 +96,27 @@ def _near_copies(each: DataFrame, common: DataFrame) -> DataFrame:
         chars(~common_line & ~edited).alias("own")).where("common > 0 AND edited > 0 AND edited >= own").select("row")
 
 
-def _frequent_lines(each: DataFrame, max_documents: int) -> DataFrame:
+def _frequent_lines(each: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """Lines that too many different documents of a host share, near copies not counted: (host, line)."""
+    texts = lambda rows: rows.groupBy("host").agg(F.count_distinct("content").alias("texts"))
+    hosts = texts(each).checkpoint()
     # near copies differ in which lines are edited, so lines at half the limit tell them apart too
-    common = _shared_lines(each).where(F.col("n") > max_documents / 2).checkpoint()
+    common = (_shared_lines(each).where(F.col("n") > max_documents / 2).join(small_side(hosts), "host")
+              .where(F.col("n") > max_share / 2 * F.col("texts")).checkpoint())
     copies = _near_copies(each, common).checkpoint()
     different = each.join(small_side(copies), "row", "left_anti")
-    return _shared_lines(different).where(F.col("n") > max_documents).select("host", "line").checkpoint()
+    limits = hosts.join(texts(different).withColumnRenamed("texts", "different"), "host").select("host", F.greatest(
+        F.lit(max_documents), max_share * F.col("different"), MISSED_COPIES * F.col("texts")).alias("most"))
+    return (_shared_lines(different).where(F.col("n") > max_documents).join(small_side(limits.checkpoint()), "host")
+            .where("n > most").select("host", "line").checkpoint())
 
 
 def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-               max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+               max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
     """Judge every whole text by itself and by the lines it shares with its host's other documents.
 
     A line is removed if more than ``max_documents`` different texts of its host
-    hold it.  Equal texts count once, and
+    hold it, and more than ``max_share`` of them.  Equal texts count once, and
     near copies are left out of the count, so copies are not taken for
     templates.  A null text has no words and fails; a null host is a host of
     its own; repeated rows are judged each; other columns are ignored.
@@ -126,7 +134,7 @@ def line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     judged = (judged.withColumn("lines", lines).withColumn("content", F.xxhash64("text"))
               .drop("text", "_lines", "windows").checkpoint().withColumn("row", F.monotonically_increasing_id()))
     each = judged.select("row", "host", "content", F.inline("lines"))
-    frequent = _frequent_lines(each, max_documents)
+    frequent = _frequent_lines(each, max_documents, max_share)
     removed = each.join(small_side(frequent), ["host", "line"]).groupBy("row").agg(
         F.sum("chars").alias("removed"), F.collect_set("line").alias("frequent_lines"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (

@@ -101,6 +101,16 @@ def test_pages_of_a_template_go_and_near_copies_stay(spark):
         (False, False, False): 150, (True, True, True): 300}
 
 
+def test_limit_follows_the_size_of_the_host(spark):
+    """Made-up prose: a notice on every page of a small host, and a short line in a few pages of a larger one."""
+    rng = random.Random(7)
+    text = lambda *more: "\n".join([*more, *(" ".join(_prose(rng, "etaoinshr", 20)) for _ in range(4))])
+    rows = [(i, text("all rights reserved"), None, "small", 1, "x") for i in range(40)]
+    rows += [(1000 + i, text(*["thank you"] * (i < 15)), None, "large", 1, "x") for i in range(600)]
+    got = line_frequency.line_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.kept and (r.frequent_lines is None) == (r.doc_id >= 1000) for r in got)
+
+
 def test_languages_are_told_apart(spark, docs, rows):
     model = language_id.train(docs)
     assert model.languages == ["aa", "bb"]
