@@ -55,10 +55,11 @@ def score_blocks(k: int):
             queries, tile = _matrix(left["vector"]), _matrix(right["vector"])
             query_ids, ids = left["id"].to_numpy(), right["id"].to_numpy()
             block, step = right["tile"][0].as_py(), max(1, TILE_CELLS // len(ids))
+            own = int(np.unique(ids, return_counts=True)[1].max())  # places that the query itself may take
             for at in range(0, len(query_ids), step):
                 part = query_ids[at:at + step]
                 scores = _products(queries[at:at + step], tile)
-                columns = _best(scores, k + 1)  # one more, as the query itself may be among them
+                columns = _best(scores, k + own)
                 kept = np.take_along_axis(scores, columns, axis=1).ravel()
                 owner, partner = np.repeat(part, columns.shape[1]), ids[columns].ravel()
                 other = owner != partner
@@ -87,7 +88,7 @@ def exact_topk(queries: DataFrame, candidates: DataFrame, k: int, id_col: str =
         vector = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("double"))
         whole = F.forall(F.col(vector_col), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
         return (df.where(F.col(id_col).isNotNull() & whole & (F.size(vector_col) > 0))
-                .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"))
+                .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).distinct()
                 .withColumn("width", F.size("vector")))
 
     asked, offered = usable(queries), usable(candidates)

@@ -34,6 +34,18 @@ def test_topk_equals_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in got} == _brute(rows, 5)
 
 
+def test_repeated_rows_take_no_places(spark):
+    """One tile, in which queries and near neighbours are repeated, and a query's id has other vectors too."""
+    rows = [(i, [((i * 7 + j * j) % 11 - 5) / 7 for j in range(4)]) for i in range(201)]
+    best = [v for q, _, v, _ in _brute(rows, 5) if q == 100]
+    df = spark.createDataFrame(rows + [rows[i] for i in (0, 100, 100, *best, *best)], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in topk_search.exact_topk(df.where("vec_id % 100 = 0"), df, k=5).collect()} == _brute(rows, 5)
+    others = spark.createDataFrame([(100, [9.0 + i] * 4) for i in range(3)], df.schema)
+    query = spark.createDataFrame([(100, [1.0] * 4)], df.schema)
+    got = topk_search.exact_topk(query, df.where("vec_id <> 100").union(others), k=5).collect()
+    assert len(got) == 5 and all(r.vec_id != 100 for r in got)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert topk_search.exact_topk(df, df, k=3).count() == 0
