@@ -150,9 +150,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     frequencies = np.zeros(BUCKETS)
-    for r in rows.select("text").mapInArrow(_document_frequencies, "bucket long, n long").groupBy("bucket").agg(
-            F.sum("n").alias("n")).collect():
-        frequencies[r["bucket"]] = r["n"]
+    counted = rows.select("text").mapInArrow(_document_frequencies, "bucket long, n long").groupBy("bucket").agg(
+        F.sum("n").alias("n")).toArrow()
+    frequencies[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
     idf = np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1
     model = LanguageModel(languages, np.zeros((BUCKETS, len(languages)), np.float32), idf.astype(np.float32))
     if not languages:
@@ -160,9 +160,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", i
     shares = F.create_map(*[F.lit(x) for l in languages for x in (l, sample_per_language / sizes[l])])
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < shares[F.col("lang")])
     number = {l: i for i, l in enumerate(languages)}
-    kept = [(np.array(r["buckets"]), np.array(r["counts"]), number[r["lang"]]) for r in sample.select(
-        "text", "lang").mapInArrow(_count_rows, "lang string, buckets array<int>, counts array<int>").toArrow().to_pylist()
-        if r["buckets"]]
+    chosen = sample.select("text", "lang").mapInArrow(_count_rows, "lang string, buckets array<int>, counts array<int>").toArrow()
+    # numpy views of the lists: as Python numbers they would take ten times the memory
+    kept = [(b.values.to_numpy(), c.values.to_numpy(), number[l.as_py()])
+            for l, b, c in zip(*(chosen[name] for name in ("lang", "buckets", "counts"))) if len(b)]
     kept = [(b, model.features(b, c), language) for b, c, language in kept]
     aside, fitted = kept[::5], [row for i, row in enumerate(kept) if i % 5]
     fit_leader(model, fitted)

@@ -230,23 +230,47 @@ def _leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
         level -= 1
 
 
+def _numbered(docs: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """The documents, and the column of whole numbers that tells their rows apart.
+
+    That is the id column if no id is null or repeated; otherwise the rows are
+    written with numbers of their own in a further column.
+    """
+    if docs.schema[id_col].dataType.simpleString() in ("bigint", "int", "smallint", "tinyint") and docs.groupBy(
+            id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        return docs, id_col
+    name = next(c for c in ("_row" + "_" * i for i in range(len(docs.columns) + 1)) if c not in docs.columns)
+    return written(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def jaccard_classes(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of ``percent`` or more on word ``n``-grams.
 
     A text of fewer words is one n-gram; a null text or one without words is
     linked with nothing.  Documents with equal sets are compared once.  Rows that
-    share an id are one document with several texts; other columns are ignored.
-    Returns one row per input row: doc_id, n_shingles and component_id, the
-    smallest id reachable by links.
+    share an id are documents of their own, also without an id; other columns
+    are ignored.  Returns one row per input row: doc_id, n_shingles and
+    component_id, the smallest id reachable by links (null if none has an id).
     """
-    spark = docs.sparkSession
+    rows, row = _numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id")
+    classes = _row_classes(rows.select(F.col(row).cast("long").alias("id"), "text"), n, percent)
+    if row == "id":
+        return classes
+    named = written(classes.join(rows.select(F.col(row).alias("doc_id"), F.col("id").alias("own")), "doc_id"))
+    least = named.groupBy("component_id").agg(F.min("own").alias("least"))
+    return named.join(least, "component_id").select(
+        F.col("own").alias("doc_id"), "n_shingles", F.col("least").alias("component_id"))
+
+
+def _row_classes(rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """Classes of (id, text) rows whose ids are unique: doc_id, n_shingles, component_id."""
+    spark = rows.sparkSession
     checkpoint_dir(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     crowded = np.zeros(1 << SLOT_BITS, np.float32)
-    for r in rows.select("text").mapInArrow(_slot_counts(n), "slot long, n long").groupBy("slot").agg(
-            F.sum("n").alias("n")).collect():
-        crowded[r["slot"]] = r["n"]
+    counted = rows.select("text").mapInArrow(_slot_counts(n), "slot long, n long").groupBy("slot").agg(
+        F.sum("n").alias("n")).toArrow()
+    crowded[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     usual = crowded.mean() + 5 * math.sqrt(crowded.mean()) + 5  # more comes from n-grams of very many documents
     crowded[crowded < usual] = 0
     first = rows.mapInArrow(_first_grams(n, percent, spark.sparkContext.broadcast(crowded)),
@@ -290,9 +314,12 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_class(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
-    """The document of smallest id from each class, with all its columns; of rows that share an id one stays."""
-    classes = written(jaccard_classes(docs, n, percent, id_col, text_col).select(
-        F.col("doc_id").alias("_id"), (F.col("doc_id") != F.col("component_id")).alias("copy")))
-    kept = docs.join(small_side(classes.where("copy").select("_id").distinct()), docs[id_col] == F.col("_id"), "left_anti")
-    repeated = classes.groupBy("_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    """One document of each class, with all its columns: that of the smallest id.
+
+    If ids are null or repeated, each row counts by itself, and the first row of each class stays.
+    """
+    rows, row = _numbered(docs, id_col)
+    classes = _row_classes(rows.select(F.col(row).cast("long").alias("id"), F.col(text_col).alias("text")), n, percent)
+    copies = written(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")))
+    kept = rows.join(small_side(copies), rows[row] == F.col("_copy"), "left_anti")
+    return kept if row == id_col else kept.drop(row)
