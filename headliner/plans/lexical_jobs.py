@@ -20,7 +20,7 @@ def _mind_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
     return lexical.build_or_load_index(spark, inputs.mind_texts(spark, data_dir), f"{work_dir(spark)}/bm25/mind")
 
 
-def _ebnerd_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
+def ebnerd_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
     return lexical.build_or_load_index(spark, inputs.ebnerd_texts(spark, data_dir), f"{work_dir(spark)}/bm25/ebnerd")
 
 
@@ -31,7 +31,7 @@ def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ebnerd_bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ebnerd catalog's lexical index, title and subtitle only."""
-    return _ebnerd_index(spark, data_dir).table()
+    return ebnerd_index(spark, data_dir).table()
 
 
 def bm25_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def mind_rerank_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ebnerd_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = inputs.ebnerd_catalog(spark, data_dir)
-    return lexical.bm25_rerank(inputs.ebnerd_validation(spark, data_dir), catalog, _ebnerd_index(spark, data_dir),
+    return lexical.bm25_rerank(inputs.ebnerd_validation(spark, data_dir), catalog, ebnerd_index(spark, data_dir),
                                keys=("impression_id",))
 
 
@@ -85,7 +85,7 @@ def ebnerd_bm25_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def ebnerd_bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 ebnerd catalog articles per validation impression."""
     catalog = inputs.ebnerd_catalog(spark, data_dir)
-    return lexical.bm25_topk(inputs.ebnerd_validation(spark, data_dir), catalog, _ebnerd_index(spark, data_dir),
+    return lexical.bm25_topk(inputs.ebnerd_validation(spark, data_dir), catalog, ebnerd_index(spark, data_dir),
                              catalog, keys=("impression_id",))
 
 
@@ -112,7 +112,7 @@ def ebnerd_mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = Tr
     """Mean recall at 50/100/200 of the ebnerd top-K over validation impressions with a click and a query."""
     catalog = inputs.ebnerd_catalog(spark, data_dir)
     queried, ids = lexical.keyed_queries(inputs.ebnerd_validation(spark, data_dir, distinct=False), lexical.QUERY_CLICKS)
-    ranked = lexical.topk_by_query(lexical.query_terms(ids, catalog), _ebnerd_index(spark, data_dir), catalog, lexical.TOP_K)
+    ranked = lexical.topk_by_query(lexical.query_terms(ids, catalog), ebnerd_index(spark, data_dir), catalog, lexical.TOP_K)
     return recall_report(spark, queried, ranked, write, "recall/ebnerd-bm25")
 
 
@@ -135,28 +135,33 @@ def write_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/table")
 
 
-def bm25_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index, retrieve the catalog top 200, rerank candidates, measure recall and save the rankings.
+def rank_by_text(spark: SparkSession, impressions: DataFrame, catalog: DataFrame, index: lexical.LexicalIndex, name: str,
+                 keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
+    """Retrieve the catalog top 200, rerank candidates, measure recall and save the rankings under ``name``.
 
-    The validation rows are keyed once (copies kept for the recall), and
-    the query terms and top-K lists computed once are shared by the saved
-    rankings, the rerank and the recall report.
+    The impressions are keyed once (copies kept for the recall), and the query
+    terms and top-K lists computed once are shared by the saved rankings, the
+    rerank and the recall report.
     """
     from headliner.session import run_dir
-    catalog = inputs.mind_catalog(spark, data_dir)
-    index = _mind_index(spark, data_dir)
-    rows, ids = lexical.keyed_queries(inputs.mind_validation(spark, data_dir, distinct=False))
-    val = rows.dropDuplicates(["impression_id", "split"])
+    rows, ids = lexical.keyed_queries(impressions)
+    val = rows.dropDuplicates(list(keys))
     terms = lexical.query_terms(ids, catalog)
-    path = run_dir(spark, "rankings/bm25")
+    path = run_dir(spark, f"rankings/{name}")
     lexical.topk_by_query(terms, index, catalog, lexical.TOP_K).write.parquet(f"{path}/by_query")
     ranked = spark.read.parquet(f"{path}/by_query")
-    reranked = lexical.rerank_keyed(val, terms, index).select("impression_id", "split", "reranked")
-    out = (val.select("impression_id", "split", "user_id", "candidates", "labels")
-           .join(lexical.attach_ranked(val, ranked, ("impression_id", "split")), ["impression_id", "split"], "left")
-           .join(reranked, ["impression_id", "split"], "left")
-           .select("impression_id", "split", "user_id", "candidates", "labels",
+    reranked = lexical.rerank_keyed(val, terms, index, keys=keys).select(*keys, "reranked")
+    out = (val.select(*keys, "user_id", "candidates", "labels")
+           .join(lexical.attach_ranked(val, ranked, keys), list(keys), "left")
+           .join(reranked, list(keys), "left")
+           .select(*keys, "user_id", "candidates", "labels",
                    F.col("ranked").alias("bm25_ranked"), F.col("reranked").alias("bm25_reranked")))
     out.write.parquet(f"{path}/table")
-    recall_report(spark, rows, ranked, write=True)
+    recall_report(spark, rows, ranked, write=True, name=f"recall/{name}")
     return spark.read.parquet(f"{path}/table")
+
+
+def bm25_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the mind catalog, then retrieve, rerank and measure validation impressions with it."""
+    return rank_by_text(spark, inputs.mind_validation(spark, data_dir, distinct=False), inputs.mind_catalog(spark, data_dir),
+                        _mind_index(spark, data_dir), "bm25")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from headliner.operators import semantic
 from headliner.operators.metrics import mean_recall
 from headliner.plans import inputs
-from headliner.session import run_dir
+from headliner.plans.lexical_jobs import ebnerd_index, rank_by_text, write_report
+from headliner.session import run_dir, work_dir
+from headliner.sinks.text_vectors import current_vectors
 from headliner.sources.tables import read_table
-from headliner.sources.vectors import vector_report
+from headliner.sources.vectors import vector_report, vector_table_check as checked
 
 
 def _stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,50 +68,77 @@ def semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return semantic.semantic_rerank(inputs.mind_validation(spark, data_dir), inputs.checked_vectors(spark, data_dir))
 
 
-def _recall(spark: SparkSession, data_dir: str, vectors: DataFrame, ranked_by_key: DataFrame | None = None,
-            write: bool = True) -> DataFrame:
-    rows = semantic.with_vector_key(inputs.mind_validation(spark, data_dir, distinct=False))
-    if ranked_by_key is None:
-        uv = semantic.vectors_by_key(rows, vectors)
-        ranked_by_key = semantic.top_by_key(uv, vectors)
-    with_list = rows.join(ranked_by_key, "qkey", "inner")
-    result = mean_recall(with_list, ranked_col="ranked")
-    if write:
-        from headliner.plans.lexical_jobs import write_report
-        result = write_report(spark, result, "recall/semantic")
-    return result
-
-
 def mean_recall_semantic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean recall at 50/100/200 of the exact vector top 200 over validation impressions with a
     click and a user vector (copies each count); written as a report."""
-    return _recall(spark, data_dir, _stored_vectors(spark, data_dir))
+    vectors = _stored_vectors(spark, data_dir)
+    rows = semantic.with_vector_key(inputs.mind_validation(spark, data_dir, distinct=False))
+    ranked = semantic.top_by_key(semantic.vectors_by_key(rows, vectors), vectors)
+    return write_report(spark, mean_recall(rows.join(ranked, "qkey"), ranked_col="ranked"), "recall/semantic")
 
 
-def semantic_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check vectors, retrieve the top 200, rerank candidates, measure recall and save the rankings.
+def rank_by_vectors(spark: SparkSession, rows: DataFrame, vectors: DataFrame, name: str,
+                    keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
+    """Retrieve the top 200, rerank the candidates, measure recall and save the rankings under ``name``.
 
-    User vectors and the top-K lists are computed once per distinct recent
-    history and shared by the saved rankings and the recall report.
+    ``rows`` are impressions, copies included; each key has one ranking, while
+    every copy counts in the recall.  User vectors and lists are computed once
+    per distinct recent history and serve rankings and report alike.
     """
-    vectors = _stored_vectors(spark, data_dir)
-    val = semantic.with_vector_key(inputs.mind_validation(spark, data_dir))
-    uv = semantic.vectors_by_key(val, vectors)
-    path = run_dir(spark, "rankings/semantic")
-    semantic.top_by_key(uv, vectors).write.parquet(f"{path}/by_key")
+    rows = semantic.with_vector_key(rows)
+    val = rows.dropDuplicates(list(keys))
+    path = run_dir(spark, f"rankings/{name}")
+    semantic.top_by_key(semantic.vectors_by_key(rows, vectors), vectors).write.parquet(f"{path}/by_key")
     by_key = spark.read.parquet(f"{path}/by_key")
-    reranked = semantic.semantic_rerank(val, vectors).select("impression_id", "split", "reranked")
-    out = (val.select("impression_id", "split", "user_id", "candidates", "labels", "qkey")
+    reranked = semantic.semantic_rerank(val, vectors, keys=keys).select(*keys, "reranked")
+    out = (val.select(*keys, "user_id", "candidates", "labels", "qkey")
            .join(by_key, "qkey", "left")
-           .join(reranked, ["impression_id", "split"], "left")
-           .select("impression_id", "split", "user_id", "candidates", "labels",
+           .join(reranked, list(keys), "left")
+           .select(*keys, "user_id", "candidates", "labels",
                    F.coalesce("ranked", F.array().cast("array<string>")).alias("semantic_ranked"),
                    F.col("reranked").alias("semantic_reranked")))
     out.write.parquet(f"{path}/table")
-    _recall(spark, data_dir, vectors, by_key, write=True)
+    write_report(spark, mean_recall(rows.join(by_key, "qkey"), ranked_col="ranked"), f"recall/{name}")
     return spark.read.parquet(f"{path}/table")
 
 
+def semantic_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the supplied vectors, then retrieve, rerank and measure validation impressions with them."""
+    return rank_by_vectors(spark, inputs.mind_validation(spark, data_dir, distinct=False), _stored_vectors(spark, data_dir),
+                           "semantic")
+
+
+def encoded_retrieval_job(spark: SparkSession, data_dir: str, model: str = "token-hash-64") -> DataFrame:
+    """Bring the saved text vectors up to date, then retrieve, rerank and measure with them."""
+    vectors = current_vectors(spark, f"{work_dir(spark)}/text_vectors", inputs.mind_texts(spark, data_dir), model)
+    return rank_by_vectors(spark, inputs.mind_validation(spark, data_dir, distinct=False), vectors.checkpoint(), "encoded")
+
+
+def _ebnerd_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked ebnerd vector table, written and read back."""
+    path = run_dir(spark, "vectors/ebnerd")
+    raw = read_table(spark, data_dir, "ebnerd_vectors").withColumn("article_id", F.col("article_id").cast("string"))
+    checked(raw, inputs.ebnerd_catalog(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ebnerd_semantic_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ebnerd validation impression's candidates reordered by similarity to its user vector."""
+    return semantic.semantic_rerank(inputs.ebnerd_validation(spark, data_dir), _ebnerd_vectors(spark, data_dir),
+                                    keys=("impression_id",))
+
+
+def ebnerd_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both retrievers' rankings of the ebnerd validation impressions, with a recall report for each."""
+    keys, path = ("impression_id",), run_dir(spark, "rankings/ebnerd")
+    rows = inputs.ebnerd_validation(spark, data_dir, distinct=False)
+    by_vector = rank_by_vectors(spark, rows, _ebnerd_vectors(spark, data_dir), "ebnerd-semantic", keys)
+    by_text = rank_by_text(spark, rows, inputs.ebnerd_catalog(spark, data_dir), ebnerd_index(spark, data_dir), "ebnerd-bm25", keys)
+    by_text.select(*keys, "user_id", "candidates", "labels", "bm25_ranked", "bm25_reranked").join(
+        by_vector.select(*keys, "semantic_ranked", "semantic_reranked"), list(keys)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def vector_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of unusable vector rows, rows for unknown ids and catalog articles without a vector."""
     return vector_report(read_table(spark, data_dir, "article_vectors"), inputs.mind_catalog(spark, data_dir))

@@ -116,6 +116,14 @@ def publish(spark: SparkSession, root: str, build_path: str) -> None:
     write_text_file(spark, f"{root}/_published/{name}", build_path)
 
 
+def published_builds(spark: SparkSession, root: str) -> list[str]:
+    """All builds ever published under ``root``, for tables that grow by one folder at a time."""
+    if not path_exists(spark, f"{root}/_published"):
+        return []
+    rows = spark.read.text(f"{root}/_published/*").where("NOT contains(_metadata.file_name, '.tmp-')")
+    return sorted(r["value"] for r in rows.collect())
+
+
 def current_build(spark: SparkSession, root: str) -> str | None:
     """The most recently published build under ``root``, or None."""
     jvm = spark._jvm
@@ -142,5 +150,5 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "checkpoint_dir", "work_dir", "run_dir", "path_exists",
-           "write_text_file", "read_text_file", "publish", "current_build", "local_path",
+           "write_text_file", "read_text_file", "publish", "published_builds", "current_build", "local_path",
            "SESSION_DEFAULTS"]

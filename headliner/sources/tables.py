@@ -33,6 +33,7 @@ EBNERD_BEHAVIORS = _schema(
 EBNERD_HISTORY = _schema(("user_id", L), ("article_id_fixed", T.ArrayType(L)),
                          ("impression_time_fixed", T.ArrayType(T.TimestampNTZType())), ("source_split", S))
 ARTICLE_VECTORS = _schema(("article_id", S), ("embedding", T.ArrayType(F32)), ("model", S))
+EBNERD_VECTORS = _schema(("article_id", L), ("embedding", T.ArrayType(F32)), ("model", S))
 RANKING_RUNS = _schema(("run_id", S), ("impression_id", S), ("user_id", S), ("source_split", S),
                        ("candidates", T.ArrayType(S)), ("labels", T.ArrayType(I)), ("ranked", T.ArrayType(S)))
 
@@ -43,6 +44,7 @@ RAW_SCHEMAS = {
     "ebnerd_behaviors": EBNERD_BEHAVIORS,
     "ebnerd_history": EBNERD_HISTORY,
     "article_vectors": ARTICLE_VECTORS,
+    "ebnerd_vectors": EBNERD_VECTORS,
     "ranking_runs": RANKING_RUNS,
 }
 
