@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from headliner.functions.arrays import recency_weights, recent
 
 
+def latest_histories(split: DataFrame, by: tuple[str, ...] = ("fold", "user_id")) -> DataFrame:
+    """Time and history of each user's latest impression; of several at that time, the largest history.
+
+    Such rows can be merged with others by the same function, with the result
+    of grouping all impressions at once.
+    """
+    return split.groupBy(*by).agg(F.max(F.struct("time", "history")).alias("last")).select(*by, "last.time", "last.history")
+
+
+def with_weights(latest: DataFrame, decay: float = 0.9) -> DataFrame:
+    """Latest histories as rows of the store's users table."""
+    return latest.withColumnRenamed("time", "last_time").withColumn("recency_weights", recency_weights(F.col("history"), decay))
+
+
 def user_features(split: DataFrame, decay: float = 0.9, by: tuple[str, ...] = ("fold", "user_id")) -> DataFrame:
     """History of each user's latest impression per fold, with recency weights.
 

@@ -51,7 +51,8 @@ def scan_with_quarantine(spark: SparkSession, raw: DataFrame, name: str) -> Data
     annotated = mind.annotate_behaviors(raw).withColumn(
         "status", F.when(F.col("invalid_reason").isNull(), "valid").otherwise("quarantine"))
     annotated.write.partitionBy("status").parquet(path)
-    return spark.read.parquet(f"{path}/status=valid").select(*mind.IMPRESSION_COLUMNS)
+    rows = spark.read.schema(annotated.schema).parquet(path)  # the schema holds even if no row was written
+    return rows.where(F.col("status") == "valid").select(*mind.IMPRESSION_COLUMNS)
 
 
 def mind_behaviors_scan(spark: SparkSession, data_dir: str) -> DataFrame:
