@@ -36,18 +36,35 @@ def evaluable(candidates: Column, labels: Column, ranked: Column) -> Column:
     return (F.size(candidates) > 0) & (F.size(labels) > 0) & (F.size(ranked) > 0)
 
 
+def auc_of_scores(scores: Column, labels: Column) -> Column:
+    """Area under the ROC curve of scores against labels 1 and 0; 0.5 if only one of them occurs.
+
+    The scores are sorted once.  Each group of equal scores adds its clicks
+    times the non-clicks below it, and half of those within it.
+    """
+    number = lambda x: F.lit(x).cast("double")
+    start = F.struct(number(0).alias("wins"), number(0).alias("below"), number(0).alias("pos"), number(0).alias("neg"),
+                     F.lit(None).cast("double").alias("score"))
+
+    def add(a: Column, x: Column) -> Column:
+        pos, neg = (x["l"] == 1).cast("double"), (x["l"] == 0).cast("double")
+        same = a["score"].eqNullSafe(x["s"])
+        return F.struct(
+            (a["wins"] + F.when(same, number(0)).otherwise(a["pos"] * (a["below"] + a["neg"] / 2))).alias("wins"),
+            (a["below"] + F.when(same, number(0)).otherwise(a["neg"])).alias("below"),
+            (F.when(same, a["pos"]).otherwise(number(0)) + pos).alias("pos"),
+            (F.when(same, a["neg"]).otherwise(number(0)) + neg).alias("neg"), x["s"].alias("score"))
+
+    count = lambda label: F.size(F.filter(labels, lambda l: l == label)).cast("double")
+    pairs = F.array_sort(F.arrays_zip(F.transform(scores, lambda s: s.cast("double")).alias("s"), labels.alias("l")))
+    wins = F.aggregate(pairs, start, add, lambda a: a["wins"] + a["pos"] * (a["below"] + a["neg"] / 2))
+    return F.coalesce(F.try_divide(wins, count(1) * count(0)), number(0.5))
+
+
 def auc_expr(candidates: Column, labels: Column, ranked: Column) -> Column:
-    """Mann-Whitney AUC of rank-derived scores; ties count one half."""
-    scores = F.transform(candidates, lambda c: F.when(last_position(ranked, c) > 0,
-                                                      F.lit(1.0) / last_position(ranked, c)).otherwise(F.lit(0.0)))
-    pairs = F.arrays_zip(scores.alias("s"), labels.alias("l"))
-    pos = F.transform(F.filter(pairs, lambda z: z["l"] == 1), lambda z: z["s"])
-    neg = F.transform(F.filter(pairs, lambda z: z["l"] == 0), lambda z: z["s"])
-    wins = F.aggregate(pos, F.lit(0.0).cast("double"), lambda acc, p: acc + F.aggregate(
-        neg, F.lit(0.0).cast("double"),
-        lambda a2, q: a2 + F.when(p > q, F.lit(1.0)).when(p == q, F.lit(0.5)).otherwise(F.lit(0.0))))
-    n_pos, n_neg = F.size(pos), F.size(neg)
-    return F.when((n_pos == 0) | (n_neg == 0), F.lit(0.5)).otherwise(wins / (n_pos * n_neg).cast("double"))
+    """AUC of scores derived from ranks: 1 / place, or 0 for an unranked candidate."""
+    return auc_of_scores(F.transform(candidates, lambda c: F.when(
+        last_position(ranked, c) > 0, F.lit(1.0) / last_position(ranked, c)).otherwise(F.lit(0.0))), labels)
 
 
 def mrr_expr(kl: Column) -> Column:

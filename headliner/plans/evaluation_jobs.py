@@ -17,6 +17,7 @@ from headliner.operators import beyond, bootstrap, metrics, slices, submission
 from headliner.plans import inputs
 from headliner.session import run_dir
 from headliner.sinks.reports import write_keyed_json, write_lines
+from headliner.sources.runs import numbered_runs, ranking_runs_load as load_runs
 from headliner.sources.tables import read_table
 
 RUN_COLUMNS = ["run_id", "impression_id", "user_id", "split", "candidates", "labels", "ranked"]
@@ -108,7 +109,8 @@ def candidate_ranks(spark: SparkSession, data_dir: str, run_id: str = inputs.LEX
 def run_submission(spark: SparkSession, data_dir: str, run_id: str = inputs.LEXICAL_RUN,
                    single_file: bool = False) -> DataFrame:
     """Write the run's submission lines as text, in input order, and return them."""
-    lines = submission.submission_lines(_rows(spark, data_dir, run_id), keep=("row_key",))
+    rows = load_runs(numbered_runs(spark, data_dir), run_id)
+    lines = submission.submission_lines(rows, keep=("row_key",))
     path = run_dir(spark, f"submissions/{run_id}")
     write_lines(lines, "line", path, order_col="row_key", single_file=single_file)
     return lines.select("impression_id", "line")
@@ -195,36 +197,40 @@ def _long(df: DataFrame, names: tuple[str, ...], value_name: str = "value") -> D
     return df.unpivot([c for c in df.columns if c not in names], list(names), "metric", value_name)
 
 
-def evaluation_report(spark: SparkSession, data_dir: str, run_id: str = inputs.LEXICAL_RUN) -> DataFrame:
-    """Per-slice accuracy, whole-run beyond-accuracy metrics and bootstrap intervals, written as JSON.
+def report_on(spark: SparkSession, rows: DataFrame, catalog: DataFrame, path: str) -> DataFrame:
+    """Accuracy per slice, whole-run beyond-accuracy metrics and bootstrap intervals of one run's rows.
 
-    The per-row metric table is written once and every part of the report
-    (slices, intervals) is an aggregation of the stored table.
+    The rows, with their histories, are written once, and every part of the
+    report is an aggregation of the stored table.  The report is written under
+    ``path`` too, also as JSON keyed by slice.
     """
-    path = run_dir(spark, f"reports/{run_id}")
-    rows, tagged = _sliced_rows(spark, data_dir, run_id)
     rows.write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
-    tagged = slices.all_slices(rows, inputs.mind_catalog(spark, data_dir))
-    sliced = sliced_metrics_of(rows, tagged)
+    sliced = sliced_metrics_of(rows, slices.all_slices(rows, catalog))
     acc = (sliced.select("slice", "n", *ACCURACY)
            .unpivot(["slice", "n"], list(ACCURACY), "metric", "value"))
     ci = bootstrap.bootstrap_ci(rows).select("metric", F.col("lo").alias("ci_lo"), F.col("hi").alias("ci_hi"))
-    acc = (acc.join(ci.withColumn("slice", F.lit("all")), ["slice", "metric"], "left"))
+    acc = acc.join(ci.withColumn("slice", F.lit("all")), ["slice", "metric"], "left")
     n_all = sliced.where(F.col("slice") == "all").select("n")
-    extra = (attach_row(beyond.beyond_accuracy_metrics(rows, inputs.mind_catalog(spark, data_dir))
+    extra = (attach_row(beyond.beyond_accuracy_metrics(rows, catalog)
                         .select(*BEYOND).unpivot([], list(BEYOND), "metric", "value"), n_all)
              .select(F.lit("all").alias("slice"), "n", "metric", "value",
                      F.lit(None).cast("double").alias("ci_lo"), F.lit(None).cast("double").alias("ci_hi")))
-    report = (acc.select("slice", "n", "metric", "value", "ci_lo", "ci_hi").unionByName(extra)
-              .select(F.lit(run_id).alias("run_id"), "slice", "metric", F.col("value").cast("double").alias("value"),
-                      "ci_lo", "ci_hi", F.col("n").cast("bigint").alias("n")))
+    report = acc.select("slice", "n", "metric", "value", "ci_lo", "ci_hi").unionByName(extra).select(
+        "slice", "metric", F.col("value").cast("double").alias("value"), "ci_lo", "ci_hi", F.col("n").cast("bigint").alias("n"))
     report.coalesce(1).write.parquet(f"{path}/table")
     stored = spark.read.parquet(f"{path}/table")
-    write_keyed_json(stored.drop("run_id"), "slice", f"{path}/json")
+    write_keyed_json(stored, "slice", f"{path}/json")
     return stored
 
 
+def evaluation_report(spark: SparkSession, data_dir: str, run_id: str = inputs.LEXICAL_RUN) -> DataFrame:
+    """The report on one supplied ranking run."""
+    report = report_on(spark, _rows_with_history(spark, data_dir, run_id), inputs.mind_catalog(spark, data_dir),
+                       run_dir(spark, f"reports/{run_id}"))
+    return report.select(F.lit(run_id).alias("run_id"), *report.columns)
+
+
 def retriever_comparison(spark: SparkSession, data_dir: str, lexical_run: str = inputs.LEXICAL_RUN,
                          vector_run: str = inputs.VECTOR_RUN) -> DataFrame:
     """Both runs' whole-run metrics side by side, delta = vector - lexical; nothing is written."""

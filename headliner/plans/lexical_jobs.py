@@ -16,7 +16,7 @@ from headliner.plans import inputs
 from headliner.session import work_dir
 
 
-def _mind_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
+def mind_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
     return lexical.build_or_load_index(spark, inputs.mind_texts(spark, data_dir), f"{work_dir(spark)}/bm25/mind")
 
 
@@ -26,7 +26,7 @@ def ebnerd_index(spark: SparkSession, data_dir: str) -> lexical.LexicalIndex:
 
 def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mind catalog's lexical index as one table (built once, then reused)."""
-    return _mind_index(spark, data_dir).table()
+    return mind_index(spark, data_dir).table()
 
 
 def ebnerd_bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,14 @@ def bm25_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """BM25 score of every article sharing a term with a validation impression's query."""
     return lexical.bm25_scores(inputs.mind_validation(spark, data_dir), inputs.mind_catalog(spark, data_dir),
-                               _mind_index(spark, data_dir))
+                               mind_index(spark, data_dir))
 
 
 def bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 200 catalog articles per validation impression, written as a rankings table."""
     from headliner.session import run_dir
     catalog = inputs.mind_catalog(spark, data_dir)
-    ranked = lexical.bm25_topk(inputs.mind_validation(spark, data_dir), catalog, _mind_index(spark, data_dir), catalog)
+    ranked = lexical.bm25_topk(inputs.mind_validation(spark, data_dir), catalog, mind_index(spark, data_dir), catalog)
     path = run_dir(spark, "rankings/bm25_topk")
     ranked.write.parquet(path)
     return spark.read.parquet(path)
@@ -58,7 +58,7 @@ def bm25_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation impression's candidates reordered by BM25."""
     return lexical.bm25_rerank(inputs.mind_validation(spark, data_dir), inputs.mind_catalog(spark, data_dir),
-                               _mind_index(spark, data_dir))
+                               mind_index(spark, data_dir))
 
 
 def _rerank_metrics(reranked: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def mean_recall_bm25(spark: SparkSession, data_dir: str, write: bool = True) ->
     """
     catalog = inputs.mind_catalog(spark, data_dir)
     rows = inputs.mind_validation(spark, data_dir, distinct=False)
-    index = _mind_index(spark, data_dir)
+    index = mind_index(spark, data_dir)
     queried, ids = lexical.keyed_queries(rows, lexical.QUERY_CLICKS)
     ranked = lexical.topk_by_query(lexical.query_terms(ids, catalog), index, catalog, lexical.TOP_K)
     return recall_report(spark, queried, ranked, write)
@@ -164,4 +164,4 @@ def rank_by_text(spark: SparkSession, impressions: DataFrame, catalog: DataFrame
 def bm25_retrieval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the mind catalog, then retrieve, rerank and measure validation impressions with it."""
     return rank_by_text(spark, inputs.mind_validation(spark, data_dir, distinct=False), inputs.mind_catalog(spark, data_dir),
-                        _mind_index(spark, data_dir), "bm25")
+                        mind_index(spark, data_dir), "bm25")
