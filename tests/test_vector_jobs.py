@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
+from headliner.operators import semantic
 from headliner.plans import inputs, lexical_jobs, semantic_jobs
 from headliner.session import published_builds
 from headliner.sinks.text_vectors import current_vectors
@@ -73,3 +76,19 @@ def test_ebnerd_job_equals_the_single_jobs(spark, odd):
         assert rows_of_spark(job.select("impression_id", column)) == rows_of_spark(single(spark, odd).select("impression_id", own))
     sizes = {r[0] for r in job.select(F.size("semantic_ranked")).distinct().collect()}
     assert max(sizes) == 200
+
+
+@pytest.mark.parametrize("spread", [0.3, 1.5])
+def test_approximate_search_of_a_large_catalog(spark, spread):
+    """50,000 made-up articles in dense or loose topics; the share of exact neighbours found stays high in both."""
+    rng = np.random.default_rng(5)
+    topics = rng.normal(size=(300, 16))
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    articles = unit(topics[rng.integers(0, 300, 50_000)] + spread * rng.normal(size=(50_000, 16))).astype(np.float32)
+    people = unit(topics[rng.integers(0, 300, 400)] + spread * rng.normal(size=(400, 16)))
+    vectors = spark.createDataFrame(pa.table({"article_id": [f"{i:05d}" for i in range(50_000)], "embedding": list(articles)})).repartition(4)
+    users = spark.createDataFrame([([f"u{i}"], v.tolist()) for i, v in enumerate(people)], "qkey array<string>, user_vector array<double>")
+    found = {int(r.qkey[0][1:]): set(map(int, r.ranked)) for r in semantic.approximate_top_by_key(users, vectors).collect()}
+    exact = np.argsort(-(people @ articles.T.astype(np.float64)), axis=1)[:, :200]
+    shares = [len(found[i] & set(row.tolist())) / 200 for i, row in enumerate(exact)]
+    assert len(found) == 400 and np.mean(shares) >= 0.99
