@@ -41,7 +41,7 @@ def behaviors_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
             .parquet(source_dir))
 
 
-def _start(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
+def start_batches(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if available_now:
@@ -64,7 +64,7 @@ def start_behaviors_ingest(spark: SparkSession, source_dir: str, table_dir: str,
                            max_files_per_trigger: int = 1, available_now: bool = True,
                            processing_time: str | None = None) -> StreamingQuery:
     """Start (or resume) the ingest of ``source_dir`` into the impressions table at ``table_dir``."""
-    return _start(behaviors_stream(spark, source_dir, max_files_per_trigger),
+    return start_batches(behaviors_stream(spark, source_dir, max_files_per_trigger),
                   lambda df, bid: write_impression_batch(df, bid, table_dir),
                   checkpoint_dir, available_now, processing_time)
 
@@ -146,7 +146,7 @@ def start_user_features_stream(spark: SparkSession, source_dir: str, table_dir:
                                buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int = 1,
                                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start (or resume) the upsert of every user's latest history from the click-log stream."""
-    return _start(behaviors_stream(spark, source_dir, max_files_per_trigger),
+    return start_batches(behaviors_stream(spark, source_dir, max_files_per_trigger),
                   lambda df, bid: upsert_user_batch(df, bid, table_dir, buckets),
                   checkpoint_dir, available_now, processing_time)
 
