@@ -354,21 +354,19 @@ def rerank_scores(imps: DataFrame, terms: DataFrame, index: LexicalIndex,
                   keys: tuple[str, ...] = ("impression_id", "split")) -> DataFrame:
     """Score each candidate position of keyed impressions against its query; only candidates are scored.
 
-    Each position meets its article's term-weight map (join on the article)
-    and its query's term-count map (join on the query); the score is a map
-    lookup per query term.  Unknown ids and empty queries score 0.
+    Each distinct pair of query and article is scored once: it picks up the
+    query's term counts, then meets the article's term weights, which are large
+    and so are joined last and dropped at once.  Unknown ids and empty queries
+    score 0.
     """
-    qmaps = terms.groupBy("qid").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "qtf"))).alias("qmap"))
+    qmaps = terms.groupBy("qid").agg(F.collect_list(F.struct("term", "qtf")).alias("query"))
     pos = imps.select(*keys, "qid", F.posexplode("candidates").alias("pos", "article_id"))
-    scored = (pos.join(article_weight_maps(index), "article_id", "left")
-              .join(qmaps, "qid", "left"))
-    score = F.aggregate(
-        F.coalesce(F.map_entries("qmap"), F.array().cast("array<struct<key:string,value:int>>")),
-        F.lit(0.0).cast("double"),
-        lambda acc, e: acc + e["value"] * F.coalesce(F.element_at(F.col("wmap"), e["key"]), F.lit(0.0)))
-    return scored.select(*keys, "pos", "article_id", F.when(F.col("wmap").isNull(), F.lit(0.0))
-                         .otherwise(score).alias("score"))
+    score = F.aggregate("query", F.lit(0.0).cast("double"),
+                        lambda acc, e: acc + e["qtf"] * F.coalesce(F.element_at(F.col("wmap"), e["term"]), F.lit(0.0)))
+    scores = (pos.select("qid", "article_id").distinct().join(qmaps, "qid").join(article_weight_maps(index), "article_id")
+              .select("qid", "article_id", score.alias("score")))
+    return pos.join(scores, ["qid", "article_id"], "left").select(
+        *keys, "pos", "article_id", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def order_candidates(scored: DataFrame, keys: tuple[str, ...], decimals: int) -> DataFrame:
