@@ -29,7 +29,7 @@ def test_topk_limits_each_group(spark, odd, job):
     from headliner.plans import inputs
     if job is lexical_jobs.bm25_topk:
         catalog = inputs.mind_catalog(spark, odd)
-        index = lexical_jobs._mind_index(spark, odd)
+        index = lexical_jobs.mind_index(spark, odd)
         imps, ids = lexical.keyed_queries(inputs.mind_validation(spark, odd))
         df = lexical.topk_by_query(lexical.query_terms(ids, catalog), index, catalog)
     else:
