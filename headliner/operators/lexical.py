@@ -2,8 +2,8 @@
 
 The index is three tables: postings ``(term, article_id, tf, doc_len)``,
 terms ``(term, df, idf)`` and a one-row corpus ``(n_docs, avgdl, mean_raw)``.
-Catalog top-K and all-pairs scores come from a blocked scorer that ships
-each posting once per query block using its term (:func:`block_scores`);
+Catalog top-K and all-pairs scores come from a blocked scorer that lets the
+queries pass over each block of postings (:func:`block_scores`);
 candidate reranking joins each shown candidate to its term weights.  The
 driver only ever receives scalars and the K smallest article ids.
 
@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from headliner.functions.arrays import empty_strings, recent
 from headliner.functions.frames import attach_row
@@ -207,86 +210,100 @@ def lowest_ids(catalog: DataFrame, n: int) -> list[str]:
     return [r[0] for r in catalog.select("article_id").distinct().orderBy("article_id").limit(n).collect()]
 
 
-# Queries and articles per block of the blocked scorer: a block pair's score
-# matrix holds at most QUERY_BLOCK x ARTICLE_BLOCK doubles (64 MiB).
-QUERY_BLOCK = 1024
+# A task holds the postings of one article block and scores its queries slice by slice: the score
+# matrix has at most QUERY_SLICE x ARTICLE_BLOCK doubles (64 MiB).
+QUERY_SLICE = 1024
 ARTICLE_BLOCK = 8192
 
-_BLOCK_SCHEMA = T.StructType([T.StructField("qid", T.LongType()), T.StructField("article_id", T.StringType()),
-                              T.StructField("score", T.DoubleType())])
+_SCORE_FIELDS = "qid long, article_id string, score double"
 
 
 def _block_count(n: int, size: int) -> int:
     return max(1, -(-n // size))
 
 
-def block_scores(terms: DataFrame, index: LexicalIndex, k: int | None,
-                 query_block: int = QUERY_BLOCK, article_block: int = ARTICLE_BLOCK) -> DataFrame:
+def block_scores(terms: DataFrame, index: LexicalIndex, k: int | None, query_slice: int = QUERY_SLICE,
+                 article_block: int = ARTICLE_BLOCK) -> DataFrame:
     """(qid, article_id, score) of the pairs sharing a term: all of them (k None) or each query's
     best k per article block, by (score rounded to 9 decimals desc, article_id asc).
 
-    Queries are hashed into query blocks and articles into article blocks.
-    A block pair receives its queries' terms and only the postings of terms
-    its queries use (a semi-join on (query block, term)), and accumulates
-    ``qtf * weight`` term by term into a dense score matrix in numpy.  The
-    rows shuffled are the postings once per query block that needs them,
-    instead of one row per (query, term, article) triple.
+    Articles are hashed into blocks, one to a task.  The block's postings, one
+    row per article, come first in the task; all queries follow, one row each,
+    and are scored as they pass.  So postings are shuffled once, however many
+    queries there are.  Only a catalog with fewer blocks than the session has
+    cores is copied, so that every core gets a share of the queries.
     """
-    n_q = terms.select("qid").distinct().count()
     n_docs = index.corpus.select("n_docs").first()[0]
-    n_qb, n_ab = _block_count(n_q, query_block), _block_count(int(n_docs or 0), article_block)
-    qb = F.pmod(F.xxhash64("qid"), F.lit(n_qb)).cast("int")
-    ab = F.pmod(F.xxhash64("article_id"), F.lit(n_ab)).cast("int")
-    q = terms.select(qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n_ab - 1)).cast("array<int>")).alias("ab"),
-                     "qid", F.col("term").alias("qterm"), "qtf")
-    needed = terms.select(qb.alias("pqb"), F.col("term").alias("pterm")).distinct()
-    p = (needed.join(index.weights(), F.col("pterm") == F.col("term"))
-         .select("pqb", ab.alias("pab"), "pterm", "article_id", "weight"))
-    decimals = SCORE_DECIMALS
-
-    def score_block(qpd, ppd):
-        import numpy as np
-        import pandas as pd
-        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "article_id": pd.Series([], dtype=object),
-                              "score": pd.Series([], dtype="float64")})
-        if len(qpd) == 0 or len(ppd) == 0:
-            return empty
-        qids, qi = np.unique(qpd["qid"].to_numpy(), return_inverse=True)
-        ids = ppd["article_id"].to_numpy(dtype=object)
-        doc_ids, di = np.unique(ids.astype(str), return_inverse=True)  # ascending text order
-        scores = np.zeros((len(qids), len(doc_ids)))
-        matched = np.zeros(scores.shape, dtype=bool)
-        qt, pt = qpd["qterm"].to_numpy(dtype=object), ppd["pterm"].to_numpy(dtype=object)
-        qorder, porder = np.argsort(qt, kind="stable"), np.argsort(pt, kind="stable")
-        qt_s, pt_s = qt[qorder], pt[porder]
-        qtf = qpd["qtf"].to_numpy(dtype=np.float64)[qorder]
-        w = ppd["weight"].to_numpy(dtype=np.float64)[porder]
-        qi_s, di_s = qi[qorder], di[porder]
-        terms_q, q_start = np.unique(qt_s, return_index=True)
-        terms_p, p_start = np.unique(pt_s, return_index=True)
-        q_end = np.append(q_start[1:], len(qt_s))
-        p_end = np.append(p_start[1:], len(pt_s))
-        p_pos = {t: i for i, t in enumerate(terms_p)}
-        for i, t in enumerate(terms_q):
-            j = p_pos.get(t)
-            if j is None:
-                continue
-            rows, cols = qi_s[q_start[i]:q_end[i]], di_s[p_start[j]:p_end[j]]
-            scores[np.ix_(rows, cols)] += np.outer(qtf[q_start[i]:q_end[i]], w[p_start[j]:p_end[j]])
-            matched[np.ix_(rows, cols)] = True
+    n_ab = _block_count(int(n_docs or 0), article_block)
+    copies = _block_count(terms.sparkSession.sparkContext.defaultParallelism, n_ab)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
+    used = index.weights().join(terms.select("term").distinct(), "term", "left_semi")
+    articles = used.groupBy("article_id").agg(F.collect_list("term").alias("terms"), F.collect_list("weight").alias("weights"))
+    postings = articles.select(
+        each(copies).alias("copy"), F.pmod(F.xxhash64("article_id"), F.lit(n_ab)).cast("int").alias("part"),
+        F.lit(None).cast("long").alias("qid"), "article_id", "terms", "weights")
+    queries = terms.groupBy("qid").agg(F.collect_list("term").alias("terms"),
+                                       F.collect_list(F.col("qtf").cast("double")).alias("weights")).select(
+        F.pmod(F.xxhash64("qid"), F.lit(copies)).cast("int").alias("copy"), each(n_ab).alias("part"),
+        "qid", F.lit(None).cast("string").alias("article_id"), "terms", "weights")
+    rows = postings.unionByName(queries).withColumn("block", F.col("copy") * n_ab + F.col("part")).drop("copy", "part")
+    placed = rows.repartitionById(copies * n_ab, F.col("block")).sortWithinPartitions(F.col("qid").asc_nulls_first())
+    return placed.drop("block").mapInArrow(_score_slices(k, query_slice), _SCORE_FIELDS)
+
+
+def _score_slices(k: int | None, query_slice: int):
+    """A function over one block's rows, articles before queries, that yields the queries' scores."""
+
+    def flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row number, term and weight of each entry of the rows' term lists."""
+        lists = rows.column("terms").combine_chunks()
+        number = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        return (number, lists.flatten().to_numpy(zero_copy_only=False),
+                rows.column("weights").combine_chunks().flatten().to_numpy(zero_copy_only=False))
+
+    def by_term(entries: tuple[np.ndarray, np.ndarray, np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        number, term, weight = entries
+        order = np.argsort(term, kind="stable")
+        found, starts = np.unique(term[order], return_index=True)
+        return dict(zip(found, zip(np.split(number[order], starts[1:]), np.split(weight[order], starts[1:]))))
+
+    def best(scores: np.ndarray, matched: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if k is None:
-            r, c = np.nonzero(matched)
-        else:
-            rounded = np.where(matched, np.round(scores, decimals), -np.inf)
-            take = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-            r = np.repeat(np.arange(len(qids)), take.shape[1])
-            c = take.reshape(-1)
-            keep = matched[r, c]
-            r, c = r[keep], c[keep]
-        return pd.DataFrame({"qid": qids[r].astype("int64"), "article_id": doc_ids[c].astype(object),
-                             "score": scores[r, c]})
-
-    return q.groupBy("qb", "ab").cogroup(p.groupBy("pqb", "pab")).applyInPandas(score_block, _BLOCK_SCHEMA)
+            return np.nonzero(matched)
+        rounded = np.where(matched, np.round(scores, SCORE_DECIMALS), -np.inf)
+        columns = np.argsort(-rounded, axis=1, kind="stable")[:, :k]  # articles are in ascending order of id
+        rows = np.repeat(np.arange(len(scores)), columns.shape[1])
+        kept = matched[rows, columns.reshape(-1)]
+        return rows[kept], columns.reshape(-1)[kept]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ids, postings = [], None, {}
+        for batch in batches:
+            n_articles = batch.column("qid").null_count
+            if n_articles:
+                held.append(batch.slice(0, n_articles))
+            if n_articles == batch.num_rows or not held and ids is None:
+                continue
+            if ids is None:
+                articles = pa.Table.from_batches(held)
+                order = np.argsort(articles.column("article_id").to_numpy().astype(str), kind="stable")
+                articles, held = articles.take(order), []
+                ids, postings = articles.column("article_id").combine_chunks(), by_term(flat(articles))
+            for at in range(n_articles, batch.num_rows, query_slice):
+                queries = pa.Table.from_batches([batch.slice(at, query_slice)])
+                scores = np.zeros((len(queries), len(ids)))
+                matched = np.zeros(scores.shape, dtype=bool)
+                for term, (rows, counts) in by_term(flat(queries)).items():
+                    if term in postings:
+                        columns, weights = postings[term]
+                        scores[np.ix_(rows, columns)] += np.outer(counts, weights)
+                        matched[np.ix_(rows, columns)] = True
+                rows, columns = best(scores, matched)
+                yield pa.RecordBatch.from_arrays(
+                    [queries.column("qid").combine_chunks().take(pa.array(rows)), ids.take(pa.array(columns)),
+                     pa.array(scores[rows, columns])], ["qid", "article_id", "score"])
+
+    return score
 
 
 def topk_by_query(terms: DataFrame, index: LexicalIndex, catalog: DataFrame, k: int = TOP_K) -> DataFrame:

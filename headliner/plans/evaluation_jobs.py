@@ -174,23 +174,18 @@ def poisson_bootstrap_ci(spark: SparkSession, data_dir: str, run_id: str = input
 def bootstrap_custom_metric(spark: SparkSession, data_dir: str, run_id: str = inputs.LEXICAL_RUN) -> DataFrame:
     """Bootstrap of caller-supplied metrics; here the click rate at 10 and mean recall at 10.
 
-    The click rate divides by the weight of rows with a non-empty top 10,
-    so a replicate that draws no such row fails (null) and is dropped.
+    The click rate divides by the places shown, so a replicate that draws
+    only rows with an empty list fails and is dropped.
     """
     rows = _rows(spark, data_dir, run_id)
     top = F.slice("ranked", 1, 10)
     rel = F.filter(F.arrays_zip("candidates", "labels"), lambda z: z["labels"] == 1)
     clicks_in_top = F.size(F.filter(top, lambda r: F.exists(rel, lambda z: z["candidates"] == r)))
-    base = rows.select("row_key", clicks_in_top.cast("double").alias("hits"), F.size(top).alias("n_top"),
-                       F.when(F.size(rel) > 0, F.size(F.array_intersect(F.transform(rel, lambda z: z["candidates"]),
-                                                                       top)) / F.size(rel)).alias("recall_10"))
-    fns = {
-        "click_rate_10": lambda w: F.try_divide(F.sum(F.col("hits") * w),
-                                                F.sum(F.when(F.col("n_top") > 0, F.col("n_top") * w))),
-        "recall_10": lambda w: F.try_divide(F.sum(F.col("recall_10") * w),
-                                            F.sum(F.when(F.col("recall_10").isNotNull(), w))),
-    }
-    return bootstrap.bootstrap_custom_metric(base, fns)
+    recall = F.when(F.size(rel) > 0, F.size(F.array_intersect(F.transform(rel, lambda z: z["candidates"]), top)) / F.size(rel))
+    return bootstrap.bootstrap_custom_metric(rows, {
+        "click_rate_10": bootstrap.SumMetric({"hits": clicks_in_top, "shown": F.size(top)}, lambda s: s["hits"] / s["shown"]),
+        "recall_10": bootstrap.SumMetric({"recall": recall, "n": recall.isNotNull().cast("int")}, lambda s: s["recall"] / s["n"]),
+    })
 
 
 def _long(df: DataFrame, names: tuple[str, ...], value_name: str = "value") -> DataFrame:
