@@ -33,6 +33,8 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored p
                         "popup modal newsletter subscribe social share sharing related recommended sidebar menu nav navbar "
                         "navigation breadcrumb breadcrumbs pagination comment comments disqus replies footer header "
                         "masthead login signup search widget toolbar copyright contentinfo complementary".split())
+# In a class name with one of these words, others tell of the page's layout: "has-sidebar", "no-comments".
+LAYOUT_WORDS = frozenset("has no with without".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
                        "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody "
@@ -52,23 +54,59 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNO
 
 
 class _Element:
-    __slots__ = ("tag", "path", "aside", "link")
+    __slots__ = ("tag", "parent", "path", "outside", "named_aside", "aside", "link", "chars")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         names = " ".join(m.strip("\"'") for m in _NAMES.findall(attributes)).lower() if attributes else ""
         words = _WORD.findall(names)
         label = ".".join([tag, *words])
-        self.tag, self.path = tag, f"{parent.path}>{label}" if parent else label
+        self.tag, self.parent, self.path, self.chars = tag, parent, f"{parent.path}>{label}" if parent else label, 0
         # a header inside an article holds its title
         page_header = tag == "header" and not (parent and re.search(r"(^|>)(article|main)\b", parent.path))
-        self.aside = bool((parent and parent.aside) or tag in ASIDE_TAGS or page_header
-                          or (tag != "body" and not ASIDE_WORDS.isdisjoint(words))
-                          or (attributes and _HIDDEN.search(attributes)))
+        self.outside = bool((parent and parent.outside) or tag in ASIDE_TAGS or page_header
+                            or (attributes and _HIDDEN.search(attributes)))
+        self.named_aside = tag != "body" and any(
+            not ASIDE_WORDS.isdisjoint(own) and LAYOUT_WORDS.isdisjoint(own) for own in map(_WORD.findall, names.split()))
         self.link = tag == "a" or bool(parent and parent.link)
 
 
-def walk(page: str) -> Iterator[tuple[str, _Element | None, str]]:
+def _keep_wrappers(events: list[tuple[str, _Element | None, str]]) -> None:
+    """Names such as "content-sidebar-wrap" don't set aside what holds the page's article.
+
+    That is an element around the first ``article`` or ``main`` that has at
+    least half of the page's running text.
+    """
+    first = next((e for kind, e, _ in events if kind == "open" and e.tag in ("article", "main") and not e.outside), None)
+    around, above = [], first and first.parent
+    while above:
+        around.append(above)
+        above = above.parent
+    if first is None or first.named_aside or not any(e.named_aside for e in around):
+        return
+    total = 0
+    for kind, element, run in events:
+        if kind == "text" and element and not element.outside and not element.link:
+            element.chars += len(run.strip())
+            total += len(run.strip())
+    for kind, element, _ in reversed(events):  # what is inside an element opens after it
+        if kind == "open" and element.parent:
+            element.parent.chars += element.chars
+    for element in around:
+        if 2 * element.chars >= total > 0:
+            element.named_aside = False
+
+
+def walk(page: str) -> list[tuple[str, _Element | None, str]]:
     """A page as events: ("open", element, ""), ("text", element, run) and ("break" or "space", None, "")."""
+    events = list(_events(page))
+    _keep_wrappers(events)
+    for kind, element, _ in events:
+        if kind == "open":
+            element.aside = element.outside or element.named_aside or bool(element.parent and element.parent.aside)
+    return events
+
+
+def _events(page: str) -> Iterator[tuple[str, _Element | None, str]]:
     stack: list[_Element] = []
     at = 0
 

@@ -4,7 +4,8 @@ A data set is a folder.  ``part-NNNNNN.bin`` holds the ids of one range of
 documents without any separators, as little-endian 16-bit integers where the
 vocabulary allows, else 32-bit.  ``part-NNNNNN.idx`` holds two arrays of
 64-bit integers: the documents' ids, and where each document's tokens begin
-in the ``.bin`` file, with the end of the last.  ``parts.json`` lists the
+in the ``.bin`` file, with the end of the last.  A byte for each document
+follows, 1 if it has no id.  ``parts.json`` lists the
 parts in order and the token count of all parts before each, so that a
 document's place in the whole corpus is that base plus its own offset.
 """
@@ -57,8 +58,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     ``end_id`` follows each document.  A null text counts as empty and leaves
     only the end id; documents that share an id stay apart, in order of their
-    text; other columns are ignored; an empty table gives a data set without
-    parts.  Returns the parts: part, n_docs, n_tokens, base.
+    text; those without an id come first; other columns are ignored; an empty
+    table gives a data set without parts.  Returns the parts: part, n_docs, n_tokens, base.
     """
     spark = docs.sparkSession
     content = file_bytes(tokenizer_path)
@@ -71,11 +72,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = process_cache(text_encoder, vocabulary.value)
         part, end = TaskContext.get().partitionId(), np.array([end_id], width).tobytes()
-        ids, lengths = [], []
+        ids, missing, lengths = [], [], []
 
         def tokens() -> Iterator[bytes]:
             for batch in batches:
-                ids.append(batch.column("id").to_numpy(zero_copy_only=False))
+                ids.append(batch.column("id").fill_null(0).to_numpy())
+                missing.append(batch.column("id").is_null().to_numpy(zero_copy_only=False))
                 for own in cache.ids(batch.column("text").to_pylist()):
                     lengths.append(len(own) // 4 + 1)
                     yield np.frombuffer(own, "<u4").astype(width).tobytes() + end
@@ -84,7 +86,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         store.create_dir(path, recursive=True)
         _write(store, _part(path, part, "bin"), tokens())
         offsets = np.concatenate([[0], np.cumsum(lengths, dtype="<i8")]).astype("<i8")
-        _write(store, _part(path, part, "idx"), [*(x.astype("<i8").tobytes() for x in ids), offsets.tobytes()])
+        _write(store, _part(path, part, "idx"), [
+            *(x.astype("<i8").tobytes() for x in ids), offsets.tobytes(), *(x.astype("u1").tobytes() for x in missing)])
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_docs": pa.array([len(lengths)]),
                                           "n_tokens": pa.array([int(offsets[-1])])})
 
@@ -116,13 +119,15 @@ def read_token_files(spark: SparkSession, folder: str, keep_ids: bool = True) ->
         local = isinstance(store, arrow_fs.LocalFileSystem)
         view = (lambda p: pa.memory_map(p).read_buffer()) if local else (lambda p: store.open_input_file(p).read_buffer())
         for row in (r for b in batches for r in b.to_pylist()):
-            index = np.frombuffer(view(_part(path, row["part"], "idx")), "<i8")
-            doc_ids, offsets = index[:row["n_docs"]], index[row["n_docs"]:]
+            index, n = view(_part(path, row["part"], "idx")), row["n_docs"]
+            doc_ids, offsets = np.frombuffer(index, "<i8", n), np.frombuffer(index, "<i8", n + 1, 8 * n)
+            missing = np.frombuffer(index, "u1", n, 8 * (2 * n + 1)).astype(bool)
             tokens = np.frombuffer(view(_part(path, row["part"], "bin")), listing["dtype"])
             for at in range(0, len(doc_ids), 1000):
                 bounds = offsets[at:at + 1001]
                 own = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(bounds, bounds[1:])]
-                columns = {"doc_id": pa.array(doc_ids[at:at + 1000]), "start": pa.array(bounds[:-1] + row["base"]),
+                columns = {"doc_id": pa.array(doc_ids[at:at + 1000], mask=missing[at:at + 1000]),
+                           "start": pa.array(bounds[:-1] + row["base"]),
                            "n_tokens": pa.array(np.diff(bounds)),
                            "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64())}
                 yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(own, pa.binary())} if keep_ids else {}))

@@ -70,6 +70,13 @@ def test_token_files_round_trip(spark, docs, texts, expected, tmp_path):
     assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.n_tokens for r in got)
 
 
+def test_token_files_keep_missing_ids(spark, tmp_path):
+    folder, docs = f"file://{tmp_path}/tokens", spark.createDataFrame([(None, "b"), (-5, "a"), (None, None)], "doc_id long, text string")
+    token_files.write_token_files(docs, folder, tokenizer_file(JSON), end_id=0)
+    got = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    assert [(r.doc_id, r.n_tokens) for r in got] == [(None, 1), (None, 2), (-5, 2)]
+
+
 def test_token_files_of_an_empty_table(spark, docs, tmp_path):
     folder = f"file://{tmp_path}/tokens"
     assert token_files.write_token_files(docs.where("false"), folder, tokenizer_file(JSON), end_id=0).count() == 0
