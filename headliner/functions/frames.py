@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     if row is None:
         return df.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute and that several later expressions or filters read.
+
+    Filters move below a plain selection and take its expressions with them,
+    which then run again for each use; they stay above a generated row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

@@ -12,14 +12,16 @@ US_TIME_PATTERN = r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|
 
 def parse_us_time(text: Column) -> Column:
     """Parse ``M/D/YYYY h:mm:ss AM|PM`` as a UTC instant; anything else gives null."""
+    parts = F.split(text, "[/: ]")  # month, day, year, hour, minute, second, half of the day
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, US_TIME_PATTERN, i).try_cast("int")
+        return F.get(parts, F.lit(i)).try_cast("int")
 
     matched = F.regexp_like(text, F.lit(US_TIME_PATTERN))
-    hour12 = part(4)
-    hour = hour12 % 12 + F.when(F.regexp_extract(text, US_TIME_PATTERN, 7) == "PM", 12).otherwise(0)
-    ts = F.try_make_timestamp(part(3), part(1), part(2), hour, part(5), part(6).cast("decimal(8,6)"), F.lit("UTC"))
-    valid = F.coalesce(matched, F.lit(False)) & (hour12 >= 1) & (hour12 <= 12) & (part(6) <= 59)
+    hour12 = part(3)
+    hour = hour12 % 12 + F.when(F.get(parts, F.lit(6)) == "PM", 12).otherwise(0)
+    ts = F.try_make_timestamp(part(2), part(0), part(1), hour, part(4), part(5).cast("decimal(8,6)"), F.lit("UTC"))
+    valid = F.coalesce(matched, F.lit(False)) & (hour12 >= 1) & (hour12 <= 12) & (part(5) <= 59)
     return F.when(valid, ts)
 
 

@@ -1,7 +1,8 @@
-"""The click log is read without sorting whole files."""
+"""The click log is read without sorting whole files, and parsed once per row."""
 
 from __future__ import annotations
 
+from headliner.plans import inputs
 from headliner.sources.tables import spread
 
 
@@ -12,3 +13,8 @@ def test_rows_are_spread_without_a_sort(spark):
     assert dealt.columns == ["id", "other"] and sorted(r.other for r in dealt.collect()) == list(range(1000))
     sizes = [len(part) for part in dealt.rdd.glom().collect()]
     assert len(sizes) == 5 and min(sizes) > 100
+
+
+def test_filters_do_not_parse_a_row_again(spark, odd):
+    plan = inputs.mind_impressions(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(impressions") == 1
