@@ -245,3 +245,12 @@ def test_ranking_run_quarantine(spark):
     assert reasons == {"2": "candidate and label lengths differ", "3": "label not 0 or 1"}
     with pytest.raises(ValueError, match="no rows"):
         ranking_runs_load(rows, "missing")
+
+
+def test_user_vectors_compute_each_step_once(spark):
+    from headliner.operators import semantic
+    vectors = spark.createDataFrame([("A", [3.0, 4.0])], "article_id string, embedding array<float>")
+    users = semantic.vectors_by_key(spark.createDataFrame([(["A"],)], "qkey array<string>"), vectors)
+    plan = users._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("zip_with") + plan.count("zipwith") == 1
+    assert [round(x, 9) for x in users.first()["user_vector"]] == [0.6, 0.8]
