@@ -29,12 +29,17 @@ def test_every_speaker_becomes_the_assistant(spark):
             (1, 3, None, None, 1), (1, 4, "ann", "Bye", 1), (2, 0, "system", "Alone", 1), (3, None, "eve", "", 1)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, speaker int")
     got = {(r.conv_id, r.speaker, r.part): r for r in perspectives.rotate_perspectives(df, part_messages=4).collect()}
-    assert sorted(got) == [(1, "ann", 0), (1, "ann", 1), (1, "bob", 0), (3, "eve", 0)]
+    assert set(got) == {(1, "ann", 0), (1, "ann", 1), (1, "bob", 0), (1, None, 1), (3, "eve", 0)}
     ann = got[1, "ann", 0]
     assert ann.text == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
-                        "<|im_start|>user name=bob\nHello<|im_end|>\n<|im_start|>user\n<|im_end|>\n")
+                        + 2 * "<|im_start|>user name=bob\nHello<|im_end|>\n")
     assert [ann.text[a:b] for a, b in ann.train_spans] == ["Hi<|im_end|>\n"]
     assert [got[1, "ann", 1].text[a:b] for a, b in got[1, "ann", 1].train_spans] == ["Bye<|im_end|>\n"]
+    unnamed = got[1, None, 1]
+    assert unnamed.text == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
+                            "<|im_start|>user name=ann\nBye<|im_end|>\n")
+    assert [unnamed.text[a:b] for a, b in unnamed.train_spans] == ["<|im_end|>\n"]
+    assert sum(r.n_messages for r in got.values() if r.speaker in ("ann", "eve")) == 7  # all rows of both dialogues
     assert perspectives.rotate_perspectives(df.where("false")).count() == 0
 
 
