@@ -44,3 +44,13 @@ def test_impressions_with_equal_queries_get_all_their_scores(spark):
     plan = scores._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan[:plan.index("MapInArrow")]
     assert sorted((r.impression_id, r.article_id) for r in scores.collect()) == [(str(i), a) for i in range(3) for a in ("A1", "A2")]
+
+
+def test_a_catalog_in_parts_is_read_and_not_copied_and_gives_one_list(spark):
+    a, articles = _vectors(spark, 5000, "a", "embedding")
+    u, users = _vectors(spark, 200, "u", "user_vector")
+    users, articles = users.withColumnRenamed("id", "key"), articles.withColumnRenamed("id", "article_id")
+    assert "Exchange" not in semantic.vector_scores(users, articles, 3)._jdf.queryExecution().executedPlan().toString()
+    best = semantic.vector_scores(users, articles, 3, user_block=60, article_block=1500).collect()
+    want = np.argsort(-np.round(u @ a.T, 6), axis=1, kind="stable")[:, :3]
+    assert sorted((r.key, r.article_id) for r in best) == sorted((f"u{i:05d}", f"a{j:05d}") for i, row in enumerate(want) for j in row)
