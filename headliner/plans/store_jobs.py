@@ -17,7 +17,7 @@ from headliner.operators import features, splits
 from headliner.operators.splits import FOLDS
 from headliner.plans import inputs
 from headliner.plans.catalog_jobs import scan_with_quarantine
-from headliner.session import checkpoint_dir, current_build, publish, run_dir, work_dir
+from headliner.session import checkpoint_dir, current_build, open_folders, publish, run_dir, work_dir
 from headliner.sinks import store
 from headliner.sources import ebnerd, mind
 from headliner.sources.folders import read_ebnerd_files, read_mind_files
@@ -65,7 +65,8 @@ def write_store(spark: SparkSession, dataset: str, articles: DataFrame, folded:
     """Write articles, impressions and users as a new build, check its folds, publish it and return its folder."""
     build = f"{_store_root(spark, dataset)}/build-{uuid.uuid4().hex[:12]}"
     articles.join(mind.article_text(articles), "article_id").write.parquet(f"{build}/articles")
-    folded.write.partitionBy("fold").parquet(f"{build}/impressions")
+    with open_folders(spark, len(FOLDS)):
+        folded.write.partitionBy("fold").parquet(f"{build}/impressions")
     impressions = store.fold_folders(spark, f"{build}/impressions")
     rows = store.read_folds(spark, impressions, store.IMPRESSIONS)
     _check_ranges(rows, build)
@@ -183,8 +184,9 @@ def store_pipe_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write impressions and users in flat pipe form, by fold; return the impressions export."""
     folded = inputs.mind_folds(spark, data_dir)
     path = run_dir(spark, "export/mind")
-    pipe_export_impressions(folded).write.partitionBy("fold").parquet(f"{path}/impressions")
-    pipe_export_users(features.user_features(folded)).write.partitionBy("fold").parquet(f"{path}/users")
+    with open_folders(spark, len(FOLDS)):
+        pipe_export_impressions(folded).write.partitionBy("fold").parquet(f"{path}/impressions")
+        pipe_export_users(features.user_features(folded)).write.partitionBy("fold").parquet(f"{path}/users")
     return spark.read.parquet(f"{path}/impressions").select(
         "impression_id", "user_id", "time", "history", "candidates", "labels", "split", "fold")
 
