@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headliner.session import path_exists
 from headliner.sources.mind import mind_behaviors_scan
-from headliner.streaming.ingest import behaviors_stream, start_batches
+from headliner.streaming.ingest import behaviors_stream, shared_out, start_batches
 
 SEEN = "impression_id string, split string, batch long, day date"
 COUNTS = "hour timestamp, article_id string, shown long, clicked long, batch long"
@@ -32,7 +32,7 @@ def count_clicks(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """
     spark = batch.sparkSession
     seconds = F.col("time").cast("long")
-    rows = mind_behaviors_scan(batch).select(
+    rows = mind_behaviors_scan(shared_out(batch)).select(
         "impression_id", "split", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600))).alias("hour"),
         F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int")).alias("day"),
         "candidates", "labels").dropDuplicates(["impression_id", "split"]).persist()

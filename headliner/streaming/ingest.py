@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headliner.functions.arrays import recency_weights
-from headliner.session import path_exists, read_text_file, write_text_file
+from headliner.session import open_folders, path_exists, read_text_file, write_text_file
 from headliner.sources.mind import IMPRESSION_COLUMNS, annotate_behaviors
-from headliner.sources.tables import MIND_BEHAVIORS
+from headliner.sources.tables import MIND_BEHAVIORS, spread
 
 DEFAULT_BUCKETS = 64
 DECAY = 0.9
@@ -41,6 +41,12 @@ def behaviors_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
             .parquet(source_dir))
 
 
+def shared_out(batch: DataFrame) -> DataFrame:
+    """A batch's rows in at least as many parts as tasks can run, however few files they came in."""
+    n = batch.sparkSession.sparkContext.defaultParallelism
+    return spread(batch, n) if batch.rdd.getNumPartitions() < n else batch
+
+
 def start_batches(stream: DataFrame, handler, checkpoint_dir: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
@@ -56,8 +62,9 @@ def start_batches(stream: DataFrame, handler, checkpoint_dir: str, available_now
 def write_impression_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Parse one batch and replace its folder: valid rows and quarantined rows with their reason."""
     status = F.when(F.col("invalid_reason").isNull(), "valid").otherwise("quarantine")
-    (annotate_behaviors(batch).withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(f"{table_dir}/batches/batch={batch_id}"))
+    rows = annotate_behaviors(shared_out(batch)).withColumn("status", status)
+    with open_folders(batch.sparkSession, 2):
+        rows.write.mode("overwrite").partitionBy("status").parquet(f"{table_dir}/batches/batch={batch_id}")
 
 
 def start_behaviors_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
@@ -121,7 +128,7 @@ def upsert_user_batch(batch: DataFrame, batch_id: int, table_dir: str, buckets:
     name = f"{batch_id:020d}"
     if path_exists(spark, f"{table_dir}/_manifests/{name}"):
         return  # this batch was applied before a restart
-    valid = annotate_behaviors(batch).where(F.col("invalid_reason").isNull())
+    valid = annotate_behaviors(shared_out(batch)).where(F.col("invalid_reason").isNull())
     changes = (latest_per_user(valid.select("user_id", F.col("time").alias("last_time"), "history"))
                .withColumn("bucket", _bucket(buckets)))
     # one value per touched bucket, at most `buckets` values
