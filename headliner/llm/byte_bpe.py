@@ -64,7 +64,10 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.table = ranks, PairTable(ranks)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.tokens = {r: t for t, r in ranks.items()}
+        tokens = {r: t for t, r in ranks.items()}
+        lengths = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
+        self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths  # of each token in all_bytes
+        self.all_bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(len(lengths))), np.uint8)
 
     @classmethod
     def from_file_bytes(cls, content: bytes) -> ByteBpe:
@@ -105,8 +108,12 @@ class ByteBpe:
             best = ranks[np.arange(len(rows)), at]
             done = best == NO_PAIR
             if done.any():
-                for row, own in zip(rows[done], ids[done]):
-                    out[row] = own[own >= 0].astype("<u4").tobytes()
+                finished = ids[done]
+                kept = finished >= 0
+                ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+                merged = finished[kept].astype("<u4").tobytes()
+                for row, start, end in zip(rows[done].tolist(), [0, *ends], ends):
+                    out[row] = merged[start:end]
                 ids, ranks, rows, at, best = ids[~done], ranks[~done], rows[~done], at[~done], best[~done]
                 if not len(rows):
                     break
@@ -151,11 +158,14 @@ class ByteBpe:
         split = [split_pieces(w) for w in words]
         pieces = list({p for s in split for p in s})
         ids = dict(zip(pieces, self.encode_pieces([p.encode("utf-8") for p in pieces])))
-        return [b"".join(map(ids.__getitem__, s)) for s in split]
+        return [ids[s[0]] if len(s) == 1 else b"".join(map(ids.__getitem__, s)) for s in split]
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that little-endian 32-bit ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        tokens = np.frombuffer(ids, "<u4")
+        lengths = self.lengths[tokens]
+        shift = self.starts[tokens] - np.cumsum(lengths) + lengths  # from a byte's place in the text to its place in all_bytes
+        return self.all_bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 class _BpeCache(WordCache):

@@ -32,6 +32,8 @@ _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 def split_pieces(text: str) -> list[str]:
     """The matches of the split pattern, which cover the text."""
+    if text.isascii() and text[text.startswith(" "):].isalpha():
+        return [text]  # one word, as most are
     return _PIECE.findall(text)
 
 

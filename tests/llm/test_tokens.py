@@ -50,6 +50,14 @@ def test_matrix_encoder_equals_library(docs, texts):
     assert sorted((bytes(r.ids), r.decoded_sha256) for r in got) == want
 
 
+def test_single_words_skip_the_split_pattern(monkeypatch):
+    words = ["word", " word", " ", "", "it's", " a1", "a b", " é", "\u00a0a"]
+    want = [word_cache._PIECE.findall(w) for w in words]
+    assert [word_cache.split_pieces(w) for w in words] == want
+    monkeypatch.setattr(word_cache, "_PIECE", None)
+    assert [word_cache.split_pieces(w) for w in words[:2]] == want[:2]
+
+
 def test_text_encoders_agree(texts, expected):
     content, own = file_bytes(tokenizer_file(JSON)), [t or "" for t in texts]
     want = [array("I", ids).tobytes() for ids in expected]
